@@ -9,6 +9,8 @@ compute it in their own plan; the whole reporting job in
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from adlytics.columns import (
 )
 from adlytics.operators import aggregates, cleaning, profiling, sketches, timeseries
 from adlytics.sources.tables import read_ad_delivery
+from adlytics.storage import new_run_dir
 
 # Clean delivery records in DuckDB: the day of each record, the 15 remaining
 # columns, each distinct row once.
@@ -87,6 +90,24 @@ def dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLEAN_AD_RECORDS_SQL = CLEAN_RECORDS_SQL
 
 
+def write_clean_ad_records(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the clean records and their summary statistics under ``out_dir``;
+    returns the clean table's path."""
+    path = os.path.join(out_dir, "clean")
+    clean_delivery(spark, tables_dir).write.mode("overwrite").parquet(path)
+    clean = spark.read.parquet(path)
+    summary = profiling.summary_stats(clean, [c for c in CLEAN_COLUMNS if c != DATE])
+    summary.write.mode("overwrite").parquet(os.path.join(out_dir, "summary_clean"))
+    return path
+
+
+def clean_ad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean delivery records, written as a table (with their summary
+    statistics) and read back."""
+    out_dir = new_run_dir(spark, "clean_ad_records")
+    return spark.read.parquet(write_clean_ad_records(spark, tables_dir, out_dir))
+
+
 # --------------------------------------------------------------- profiling
 
 def _summary_sql(source: str, columns) -> str:
