@@ -69,20 +69,33 @@ def approx_distinct_counts(
     """HyperLogLog++ estimate of each column's distinct count in one pass, NULL
     counting as one more value when present.
 
-    With the default ``rsd`` of 1% the estimate stays within a few percent of
-    the exact count; a column with one value reports exactly 1.
+    Each row is unpivoted into one ``(column, 64-bit hash)`` pair per column
+    and grouped by column, so every column gets its own sketch (a single
+    aggregate holding one large sketch per column compiles to an unwieldy
+    buffer). Sketches are merged map-side, so only one sketch per column and
+    task is shuffled. With the default ``rsd`` of 1% the estimate stays
+    within a few percent of the exact count; a column with one value reports
+    exactly 1.
     """
     cols = list(columns) if columns is not None else df.columns
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            (F.approx_count_distinct(c, rsd) + F.max(F.col(c).isNull().cast("long"))).alias(
-                "approx_distinct_count"
-            ),
-        )
-        for c in cols
-    ]
-    return _one_row_per_column(df, structs)
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.xxhash64(F.col(c)).alias("_hash"),
+                F.col(c).isNull().alias("_null"),
+            )
+            for c in cols
+        ]
+    )
+    estimate = F.approx_count_distinct(F.when(~F.col("_null"), F.col("_hash")), rsd) + F.max(
+        F.col("_null").cast("long")
+    )
+    return (
+        df.select(F.inline(pairs))
+        .groupBy("column_name")
+        .agg(estimate.alias("approx_distinct_count"))
+    )
 
 
 def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -107,9 +107,11 @@ def parse_lines(
     """
     texts = line_text(lines)
     headers = file_headers(texts, fields)
-    joined = texts.join(headers, "file_name", "left")
+    joined = texts.join(headers, "file_name", "left").withColumn(
+        "_parts", F.split(F.col("text"), ",", -1)
+    )
 
-    parts = F.split(F.col("text"), ",", -1)
+    parts = F.col("_parts")
     n_fields = F.size(parts)
     raw = {}
     for name, _ in fields:
@@ -124,23 +126,40 @@ def parse_lines(
         *[F.col(_pos(n)) for n, _ in fields],
     )
 
+    # Whether each field is empty or parses as its declared type, computed once.
+    checked = with_raw.select(
+        "*",
+        *[
+            (F.coalesce(F.col(f"_raw_{n}"), F.lit("")) == F.lit("")).alias(f"_empty_{n}")
+            for n, _ in fields
+        ],
+    ).select(
+        "*",
+        *[
+            (F.col(f"_empty_{n}") | type_check(t, F.col(f"_raw_{n}"))).alias(f"_ok_{n}")
+            for n, t in fields
+        ],
+    )
+
     # First declared field, in header order, whose non-empty text does not parse.
     failures = [
-        F.when(
-            (F.col(f"_raw_{n}") != F.lit("")) & ~type_check(t, F.col(f"_raw_{n}")),
-            F.struct(F.col(_pos(n)).alias("pos"), F.lit(n).alias("name")),
-        )
-        for n, t in fields
+        F.when(~F.col(f"_ok_{n}"), F.struct(F.col(_pos(n)).alias("pos"), F.lit(n).alias("name")))
+        for n, _ in fields
     ]
     first_bad = F.array_min(F.array_compact(F.array(*failures)))["name"]
 
     is_header = (F.col("line_no") == 1) | (F.col("text") == F.col("header"))
     wrong_count = F.col("n_fields") != F.lit(len(fields))
-    kind = (
+    classified = checked.select("*", first_bad.alias("_first_bad")).select(
+        "*",
         F.when(F.coalesce(is_header, F.lit(False)), F.lit(HEADER))
         .when(F.col("text") == F.lit(""), F.lit(BLANK))
-        .when(F.col("header").isNull() | wrong_count | first_bad.isNotNull(), F.lit(REJECTED))
+        .when(
+            F.col("header").isNull() | wrong_count | F.col("_first_bad").isNotNull(),
+            F.lit(REJECTED),
+        )
         .otherwise(F.lit(VALID))
+        .alias("kind"),
     )
     reason = (
         F.when(F.col("kind") != F.lit(REJECTED), F.lit(None).cast("string"))
@@ -148,19 +167,21 @@ def parse_lines(
         .when(wrong_count, F.lit(FIELD_COUNT))
         .otherwise(F.lit(BAD_VALUE))
     )
-    column_name = F.when(F.col("reason") == BAD_VALUE, first_bad)
-
-    parsed = with_raw.withColumn("kind", kind).withColumn("reason", reason)
-    parsed = parsed.withColumn("column_name", column_name)
-    return parsed.select(
+    column_name = F.when(reason == F.lit(BAD_VALUE), F.col("_first_bad"))
+    return classified.select(
         *lines.columns,
         "text",
         "kind",
         "n_fields",
-        "reason",
-        "column_name",
+        reason.alias("reason"),
+        column_name.alias("column_name"),
         *[F.col(f"_raw_{n}") for n, _ in fields],
-        *[typed_value(t, F.col(f"_raw_{n}")).alias(n) for n, t in fields],
+        *[
+            F.when(~F.col(f"_empty_{n}") & F.col(f"_ok_{n}"), F.col(f"_raw_{n}").try_cast(SPARK_TYPES[t]))
+            .cast(SPARK_TYPES[t])
+            .alias(n)
+            for n, t in fields
+        ],
     )
 
 
