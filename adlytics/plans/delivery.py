@@ -24,7 +24,7 @@ from adlytics.columns import (
     REVENUE,
     VIEWABLE,
 )
-from adlytics.operators import aggregates, cleaning, profiling, sketches, timeseries
+from adlytics.operators import aggregates, cleaning, forecast, profiling, sketches, timeseries
 from adlytics.sources.tables import read_ad_delivery
 from adlytics.storage import new_run_dir
 
@@ -729,3 +729,11 @@ def approx_distinct_geos_by_site(spark: SparkSession, tables_dir: str) -> DataFr
     return sketches.approx_distinct_by(
         clean_delivery(spark, tables_dir), [DATE, "site_id"], "geo_id", "approx_geos"
     )
+
+
+# ------------------------------------------------------------- forecast
+
+def daily_impressions_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily impressions with a fitted trend-plus-weekday model and a forecast
+    of the 7 days after the data ends."""
+    return forecast.forecast_daily(daily_impressions(spark, tables_dir), "daily_impressions", 7)
