@@ -141,3 +141,18 @@ def ratio(numerator: str, denominator: str, scale: float = 1.0) -> Column:
     """``numerator / denominator * scale``; NULL on a NULL part or a zero divisor."""
     r = safe_ratio(F.col(numerator), F.col(denominator))
     return r if scale == 1.0 else r * F.lit(scale)
+
+
+def conflicting_parents(df: DataFrame, child: str, parent: str) -> DataFrame:
+    """Non-null ``child`` ids seen with more than one distinct non-null
+    ``parent`` id, with the number of parents.
+
+    Distinct pairs are found first (merged map-side), so a child with very
+    many rows shuffles one row per parent and task.
+    """
+    pairs = (
+        df.filter(F.col(child).isNotNull() & F.col(parent).isNotNull())
+        .groupBy(child, parent)
+        .agg()
+    )
+    return pairs.groupBy(child).agg(F.count(F.lit(1)).alias("parents")).filter(F.col("parents") > 1)

@@ -65,8 +65,12 @@ def run_day(
     )
     _overwrite_partitions(staged, staging_path, EVENT_DAY, ARRIVAL_DAY)
 
-    # The touched days are at most the days of one run's records.
-    touched = [r[EVENT_DAY] for r in staged.select(EVENT_DAY).distinct().collect()]
+    # The run's touched days, read from the partitions it just wrote rather
+    # than by parsing its files again; at most the days of one run.
+    schema = struct_type(fields).add(EVENT_DAY, "date").add(ARRIVAL_DAY, "date")
+    staging = spark.read.schema(schema).parquet(staging_path)
+    this_run = staging.filter(F.col(ARRIVAL_DAY) == F.lit(day)).select(EVENT_DAY).distinct()
+    touched = [r[EVENT_DAY] for r in this_run.collect()]
     if not touched:
         return []
     days = [d for d in touched if d is not None]
@@ -74,13 +78,7 @@ def run_day(
     if None in touched:
         in_touched = in_touched | F.col(EVENT_DAY).isNull()
 
-    schema = struct_type(fields).add(EVENT_DAY, "date").add(ARRIVAL_DAY, "date")
-    so_far = (
-        spark.read.schema(schema)
-        .parquet(staging_path)
-        .filter(in_touched)
-        .drop(EVENT_DAY, ARRIVAL_DAY)
-    )
+    so_far = staging.filter(in_touched).drop(EVENT_DAY, ARRIVAL_DAY)
     clean = cleaning.clean(so_far, CONSTANT_COLUMNS).select(*CLEAN_COLUMNS)
     _overwrite_partitions(clean, clean_path, "date")
     return touched

@@ -737,3 +737,61 @@ def daily_impressions_forecast(spark: SparkSession, tables_dir: str) -> DataFram
     """Daily impressions with a fitted trend-plus-weekday model and a forecast
     of the 7 days after the data ends."""
     return forecast.forecast_daily(daily_impressions(spark, tables_dir), "daily_impressions", 7)
+
+
+# ----------------------------------------------------------- data checks
+
+# Each child id should belong to exactly one parent: orders to advertisers,
+# ad units to sites.
+HIERARCHIES = (("order_id", "advertiser_id"), ("ad_unit_id", "site_id"))
+
+ID_HIERARCHY_CONFLICTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS child_column, {c} AS child_id, '{p}' AS parent_column, count(*) AS parents
+FROM (SELECT DISTINCT {c}, {p} FROM ad_delivery WHERE {c} IS NOT NULL AND {p} IS NOT NULL)
+GROUP BY {c} HAVING count(*) > 1"""
+    for c, p in HIERARCHIES
+)
+
+
+def id_hierarchy_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders seen under more than one advertiser and ad units under more than
+    one site, in the raw records (copies do not change the answer, so no
+    cleaning pass is needed)."""
+    raw = delivery(spark, tables_dir)
+    parts = [
+        aggregates.conflicting_parents(raw, c, p).select(
+            F.lit(c).alias("child_column"),
+            F.col(c).alias("child_id"),
+            F.lit(p).alias("parent_column"),
+            "parents",
+        )
+        for c, p in HIERARCHIES
+    ]
+    return parts[0].unionAll(parts[1])
+
+
+IMPRESSIONS_BY_DEVICE_OS_SQL = _WITH_CLEAN + """
+SELECT device_category_id, os_id, CAST(sum(total_impressions) AS BIGINT) AS impressions,
+       sum(total_revenue) AS revenue,
+       CAST(sum(viewable_impressions) AS DOUBLE) / NULLIF(sum(measurable_impressions), 0)
+         AS viewability_rate
+FROM clean GROUP BY device_category_id, os_id
+"""
+
+
+def impressions_by_device_os(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean impressions, revenue and viewability per device class and
+    operating system."""
+    sums = clean_delivery(spark, tables_dir).groupBy("device_category_id", "os_id").agg(
+        F.sum(IMPRESSIONS).alias("impressions"),
+        F.sum(REVENUE).alias("revenue"),
+        F.sum(VIEWABLE).alias("_viewable"),
+        F.sum(MEASURABLE).alias("_measurable"),
+    )
+    return sums.select(
+        "device_category_id",
+        "os_id",
+        "impressions",
+        "revenue",
+        aggregates.ratio("_viewable", "_measurable").alias("viewability_rate"),
+    )

@@ -84,6 +84,18 @@ def _pos(name: str) -> str:
     return f"_pos_{name}"
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Return ``df`` through a generator, so its columns are computed once.
+
+    Catalyst pushes filters through projections by substituting each
+    column's definition into the predicate; on the parser's derived columns
+    that would re-split the line and re-check its fields for every reference.
+    A filter cannot pass a generator, so it stops here and reads the
+    computed columns.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def file_headers(texts: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per file: the header text, its names and, for every declared
     column, the 1-based field position the header gives it (0 if absent)."""
@@ -117,28 +129,25 @@ def parse_lines(
     for name, _ in fields:
         pos = F.col(_pos(name))
         raw[name] = F.when(pos > 0, F.try_element_at(parts, pos))
-    with_raw = joined.select(
-        *lines.columns,
-        "text",
-        "header",
-        n_fields.alias("n_fields"),
-        *[raw[n].alias(f"_raw_{n}") for n, _ in fields],
-        *[F.col(_pos(n)) for n, _ in fields],
+    with_raw = _materialize(
+        joined.select(
+            *lines.columns,
+            "text",
+            "header",
+            n_fields.alias("n_fields"),
+            *[raw[n].alias(f"_raw_{n}") for n, _ in fields],
+            *[F.col(_pos(n)) for n, _ in fields],
+        )
     )
 
     # Whether each field is empty or parses as its declared type, computed once.
-    checked = with_raw.select(
-        "*",
-        *[
-            (F.coalesce(F.col(f"_raw_{n}"), F.lit("")) == F.lit("")).alias(f"_empty_{n}")
-            for n, _ in fields
-        ],
-    ).select(
-        "*",
-        *[
-            (F.col(f"_empty_{n}") | type_check(t, F.col(f"_raw_{n}"))).alias(f"_ok_{n}")
-            for n, t in fields
-        ],
+    empty = {n: F.coalesce(F.col(f"_raw_{n}"), F.lit("")) == F.lit("") for n, _ in fields}
+    checked = _materialize(
+        with_raw.select(
+            "*",
+            *[empty[n].alias(f"_empty_{n}") for n, _ in fields],
+            *[(empty[n] | type_check(t, F.col(f"_raw_{n}"))).alias(f"_ok_{n}") for n, t in fields],
+        )
     )
 
     # First declared field, in header order, whose non-empty text does not parse.
