@@ -152,7 +152,7 @@ def conflicting_parents(df: DataFrame, child: str, parent: str) -> DataFrame:
     """
     pairs = (
         df.filter(F.col(child).isNotNull() & F.col(parent).isNotNull())
-        .groupBy(child, parent)
-        .agg()
+        .select(child, parent)
+        .distinct()
     )
     return pairs.groupBy(child).agg(F.count(F.lit(1)).alias("parents")).filter(F.col("parents") > 1)

@@ -44,9 +44,12 @@ def clean_export_records_of(records: DataFrame) -> DataFrame:
     return cleaning.clean(data, CONSTANT_COLUMNS).select(*CLEAN_COLUMNS)
 
 
-def write_export_load(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[str, str]:
+def write_export_load(
+    spark: SparkSession, tables_dir: str, out_dir: str, conformance: bool = False
+) -> tuple[str, str]:
     """Parse the export files once and write the typed records and the
-    quarantined lines as two tables under ``out_dir``."""
+    quarantined lines as two tables under ``out_dir`` (and, with
+    ``conformance``, the schema conformance report from the same parse)."""
     fields = declared(spark, tables_dir)
     parsed = exports.parse_lines(read_export_lines(spark, tables_dir), fields)
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -55,6 +58,11 @@ def write_export_load(spark: SparkSession, tables_dir: str, out_dir: str) -> tup
     try:
         exports.records(parsed, fields).write.mode("overwrite").parquet(records_path)
         exports.rejects(parsed).write.mode("overwrite").parquet(quarantine_path)
+        if conformance:
+            report = inference.conformance_of_parsed(
+                parsed, read_declared_fields(spark, tables_dir), fields
+            )
+            report.write.mode("overwrite").parquet(os.path.join(out_dir, "schema_conformance"))
     finally:
         parsed.unpersist()
     return records_path, quarantine_path

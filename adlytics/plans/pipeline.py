@@ -2,13 +2,13 @@
 
 Steps, each writing its result under one output folder:
 
-1. parse the export files by the declared schema; write the typed records
-   and the quarantine of rejected lines (one parse, persisted for both);
-2. validate: compare inferred with declared types (a report, not a stop:
-   rejected lines are already quarantined);
-3. profile the raw records: summary statistics and exact distinct counts;
-4. clean the records and write the clean table; profile it again;
-5. build the five chart series from the clean table and write each with
+1. parse the export files by the declared schema; write the typed records,
+   the quarantine of rejected lines and the schema conformance report (a
+   report, not a stop: rejected lines are already quarantined), all from
+   one persisted parse;
+2. profile the raw records: summary statistics and exact distinct counts;
+3. clean the records and write the clean table; profile it again;
+4. build the five chart series from the clean table and write each with
    its title and mode to its own output.
 
 Every later step reads the tables the earlier steps wrote, so the clean
@@ -25,8 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from adlytics.columns import CONSTANT_COLUMNS
 from adlytics.operators import cleaning, profiling
 from adlytics.plans import exports, series
-from adlytics.sources import inference
-from adlytics.sources.tables import read_declared_fields, read_export_lines
 from adlytics.storage import new_run_dir
 
 
@@ -38,16 +36,9 @@ def _write(df: DataFrame, path: str) -> str:
 def run_report(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Run the reporting job on the export files in ``tables_dir``, writing
     every output under ``out_dir``. Returns the folder of chart series."""
-    fields = exports.declared(spark, tables_dir)
-    records_path, _ = exports.write_export_load(spark, tables_dir, out_dir)
+    records_path, _ = exports.write_export_load(spark, tables_dir, out_dir, conformance=True)
     records = spark.read.parquet(records_path).drop("file_name", "line_no", "arrived_at")
 
-    _write(
-        inference.schema_conformance(
-            read_export_lines(spark, tables_dir), read_declared_fields(spark, tables_dir), fields
-        ),
-        os.path.join(out_dir, "schema_conformance"),
-    )
     _write(profiling.summary_stats(records), os.path.join(out_dir, "summary_raw"))
     _write(profiling.distinct_counts(records), os.path.join(out_dir, "distinct_counts"))
 

@@ -72,10 +72,17 @@ def schema_conformance(
 
     ``declared`` is the schema table ``(position, name, type, nullable)``.
     """
-    parsed = exports.parse_lines(lines, fields)
+    return conformance_of_parsed(exports.parse_lines(lines, fields), declared, fields)
+
+
+def conformance_of_parsed(
+    parsed: DataFrame, declared: DataFrame, fields: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """:func:`schema_conformance` from lines already parsed by
+    :func:`adlytics.sources.exports.parse_lines`."""
     names = [n for n, _ in fields]
     inferred = inferred_types(exports.full_lines(parsed, len(fields)), names)
-    misordered = misordered_files(exports.line_text(lines), fields)
+    misordered = misordered_files(parsed.select("file_name", "line_no", "text"), fields)
     return (
         declared.select("position", "name", F.col("type").alias("declared_type"))
         .join(inferred, "name", "left")
