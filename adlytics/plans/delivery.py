@@ -176,6 +176,21 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.preview(delivery(spark, tables_dir), 15)
 
 
+PREVIEW_COLUMNS_SQL = _WITH_CLEAN + """
+SELECT CAST(row_number() OVER (ORDER BY site_id ASC NULLS FIRST, ad_type_id ASC NULLS FIRST,
+                                        total_impressions ASC NULLS FIRST) AS INTEGER) AS position,
+       site_id, ad_type_id, total_impressions
+FROM clean ORDER BY position LIMIT 5
+"""
+
+
+def preview_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 5 clean rows of the impressions report's input columns, in
+    ascending order of those columns."""
+    inputs = clean_delivery(spark, tables_dir).select("site_id", "ad_type_id", IMPRESSIONS)
+    return profiling.preview(inputs, 5)
+
+
 RECORD_QUALITY_CHECKS_SQL = """
 SELECT 'null_date' AS rule, count(*) FILTER (WHERE date IS NULL) AS violations FROM ad_delivery
 UNION ALL SELECT 'negative_revenue', count(*) FILTER (WHERE total_revenue < 0) FROM ad_delivery

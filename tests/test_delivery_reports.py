@@ -16,6 +16,7 @@ REPORTS = {
     "distinct_counts": (delivery.distinct_counts, delivery.DISTINCT_COUNTS_SQL),
     "constant_columns": (delivery.constant_columns, delivery.CONSTANT_COLUMNS_SQL),
     "preview_rows": (delivery.preview_rows, delivery.PREVIEW_ROWS_SQL),
+    "preview_columns": (delivery.preview_columns, delivery.PREVIEW_COLUMNS_SQL),
     "record_quality_checks": (delivery.record_quality_checks, delivery.RECORD_QUALITY_CHECKS_SQL),
     "impressions_by_site_ad_type": (
         delivery.impressions_by_site_ad_type,

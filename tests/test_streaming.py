@@ -5,9 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
-from adlytics.columns import AD_COLUMNS, CLEAN_COLUMNS
+from adlytics.columns import AD_COLUMNS
 from adlytics.plans import exports as batch
 from adlytics.sources import exports
 from adlytics.streaming import exports as streams
