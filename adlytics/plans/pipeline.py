@@ -1,14 +1,16 @@
-"""The whole reporting job: from export files to chart series.
+"""The whole reporting job: from delivery records to chart series.
 
 Steps, each writing its result under one output folder:
 
-1. parse the export files by the declared schema; write the typed records,
-   the quarantine of rejected lines and the schema conformance report (a
-   report, not a stop: rejected lines are already quarantined), all from
-   one persisted parse;
-2. profile the raw records: summary statistics and exact distinct counts;
+1. (from export files) parse the files by the declared schema; write the
+   typed records, the quarantine of rejected lines and the schema
+   conformance report (a report, not a stop: rejected lines are already
+   quarantined), all from one persisted parse;
+2. preview and profile the raw records: a repeatable preview, summary
+   statistics and exact distinct counts;
 3. clean the records and write the clean table; profile it again;
-4. build the five chart series from the clean table and write each with
+4. write the grouped reports and the daily time-series report;
+5. build the five chart series from the clean table and write each with
    its title and mode to its own output.
 
 Every later step reads the tables the earlier steps wrote, so the clean
@@ -24,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.columns import CONSTANT_COLUMNS
 from adlytics.operators import cleaning, profiling
-from adlytics.plans import exports, series
+from adlytics.plans import delivery, exports, series
+from adlytics.sources.tables import read_ad_delivery
 from adlytics.storage import new_run_dir
 
 
@@ -33,26 +36,43 @@ def _write(df: DataFrame, path: str) -> str:
     return path
 
 
-def run_report(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
-    """Run the reporting job on the export files in ``tables_dir``, writing
-    every output under ``out_dir``. Returns the folder of chart series."""
-    records_path, _ = exports.write_export_load(spark, tables_dir, out_dir, conformance=True)
-    records = spark.read.parquet(records_path).drop("file_name", "line_no", "arrived_at")
-
+def report_records(records: DataFrame, out_dir: str) -> str:
+    """Profile, clean and report typed delivery records, writing every output
+    under ``out_dir``. Returns the folder of chart series."""
+    spark = records.sparkSession
+    _write(profiling.preview(records, 15), os.path.join(out_dir, "preview_rows"))
     _write(profiling.summary_stats(records), os.path.join(out_dir, "summary_raw"))
     _write(profiling.distinct_counts(records), os.path.join(out_dir, "distinct_counts"))
 
     clean_path = _write(cleaning.clean(records, CONSTANT_COLUMNS), os.path.join(out_dir, "clean"))
     clean = spark.read.parquet(clean_path)
     _write(profiling.summary_stats(clean), os.path.join(out_dir, "summary_clean"))
+    _write(delivery.grouped_reports_of(clean), os.path.join(out_dir, "grouped_reports"))
+    _write(delivery.time_series_report_of(clean), os.path.join(out_dir, "time_series_report"))
 
     series_dir = os.path.join(out_dir, "series")
     series.write_all_series(clean, series_dir)
     return series_dir
 
 
+def run_report(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Run the reporting job on the export files in ``tables_dir``, writing
+    every output under ``out_dir``. Returns the folder of chart series."""
+    records_path, _ = exports.write_export_load(spark, tables_dir, out_dir, conformance=True)
+    records = spark.read.parquet(records_path).drop("file_name", "line_no", "arrived_at")
+    return report_records(records, out_dir)
+
+
 def ad_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole job into a new output folder and return the five chart
-    series read back as ``(chart, title, mode, position, x, y)``."""
+    """Run the whole job on the export files into a new output folder and
+    return the five chart series read back as ``(chart, title, mode,
+    position, x, y)``."""
     series_dir = run_report(spark, tables_dir, new_run_dir(spark, "ad_report_run"))
     return series.read_series(spark, series_dir)
+
+
+def report_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the reporting stage on the typed delivery records (``ad_delivery``)
+    into a new output folder and return the chart series read back."""
+    out_dir = new_run_dir(spark, "report_pipeline")
+    return series.read_series(spark, report_records(read_ad_delivery(spark, tables_dir), out_dir))

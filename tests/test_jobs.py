@@ -17,8 +17,8 @@ def test_report_run_writes_every_output(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     out = tempfile.mkdtemp(prefix="report-run-")
     series_dir = pipeline.run_report(spark, tables_dir, out)
-    for name in ["records", "export_quarantine", "schema_conformance", "summary_raw",
-                 "distinct_counts", "clean", "summary_clean"]:
+    for name in ["records", "export_quarantine", "schema_conformance", "preview_rows", "summary_raw",
+                 "distinct_counts", "clean", "summary_clean", "grouped_reports", "time_series_report"]:
         assert os.path.isdir(os.path.join(out, name)), name
     got = series.read_series(spark, series_dir)
     clean = exports.clean_export_records_of(exports.export_records(spark, tables_dir))
@@ -84,3 +84,14 @@ def test_day_overwrite_replaces_only_touched_days(spark, data_root):
     touched_dirs = {f"date={d}" if d is not None else "date=__HIVE_DEFAULT_PARTITION__" for d in touched}
     for p in before - touched_dirs:
         assert os.path.getmtime(os.path.join(clean, p)) == mtimes[p]
+
+
+def test_report_pipeline_on_typed_records(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    got = pipeline.report_pipeline(spark, tables_dir)
+    clean = delivery.clean_delivery(spark, tables_dir)
+    expected = None
+    for chart, s in series.all_series(clean).items():
+        part = series.with_chart(s, chart)
+        expected = part if expected is None else expected.unionByName(part)
+    assert _bag(got) == _bag(expected)
