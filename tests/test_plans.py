@@ -11,10 +11,12 @@ from adlytics.sources.tables import read_ad_delivery
 from tests.test_delivery_reports import REPORTS
 
 
-def _plan(df) -> str:
-    """The executed plan, without adaptive execution's copy of the initial plan."""
+def _plan(df, main_only: bool = False) -> str:
+    """The executed plan; with ``main_only``, only the main query's final plan
+    (adaptive execution also prints the initial plan, and subqueries follow)."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0] if main_only else plan
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +45,8 @@ def test_scans_are_pruned(spark, tables_dir):
 
 
 def test_distinct_counts_scan_once(spark, tables_dir):
-    assert _plan(delivery.distinct_counts(spark, tables_dir)).count("FileScan parquet") == 1
+    plan = _plan(delivery.distinct_counts(spark, tables_dir), main_only=True)
+    assert plan.count("FileScan parquet") == 1
 
 
 @pytest.mark.parametrize("fn", [delivery.revenue_share_by_channel, delivery.grouped_reports, delivery.report_reconciliation])
