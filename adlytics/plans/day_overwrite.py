@@ -7,12 +7,15 @@ Files are processed in runs, one per calendar day of arrival. A run
    earlier output, so a rerun leaves one copy;
 2. finds the event days its records touch (late rows reach back days);
 3. recomputes the clean records of exactly those days from all files
-   staged so far, reading only those days' staging partitions, and
+   arrived so far, reading only those days' staging partitions, and
    replaces those day partitions of the clean table; other days stay.
 
 Both writes use dynamic partition overwrite, so repeating a run changes
-nothing, even after later runs: its days are rebuilt from everything
-staged. A NULL date is one day, stored in Spark's default partition.
+nothing; an incremental run (:func:`run_day`) rebuilds from everything
+staged, so even repeating an older run after later ones changes nothing.
+Replaying a history (:func:`maintain_clean_table`) stages all files in one
+parse and then runs the days in order, each reading only the files arrived
+by its day. A NULL date is one day, stored in Spark's default partition.
 """
 
 from __future__ import annotations
@@ -48,42 +51,73 @@ def arrival_days(lines: DataFrame) -> list[dt.date]:
     return [r["d"] for r in rows]
 
 
-def run_day(
-    lines: DataFrame,
+def stage_files(lines: DataFrame, fields: list[tuple[str, str]], staging_path: str) -> None:
+    """Parse export files and write their typed records to the staging table,
+    partitioned by event day and arrival day. Staging the same files again
+    replaces their partitions, so it never duplicates records."""
+    typed = exports.records(exports.parse_lines(lines, fields), fields)
+    staged = typed.drop("file_name", "line_no").select(
+        *[n for n, _ in fields],
+        F.to_date("date").alias(EVENT_DAY),
+        F.to_date("arrived_at").alias(ARRIVAL_DAY),
+    )
+    _overwrite_partitions(staged, staging_path, EVENT_DAY, ARRIVAL_DAY)
+
+
+def _read_staging(spark: SparkSession, fields, staging_path: str) -> DataFrame:
+    schema = struct_type(fields).add(EVENT_DAY, "date").add(ARRIVAL_DAY, "date")
+    return spark.read.schema(schema).parquet(staging_path)
+
+
+def rebuild_days(
+    spark: SparkSession,
     fields: list[tuple[str, str]],
     day: dt.date,
     staging_path: str,
     clean_path: str,
+    through: dt.date | None = None,
 ) -> list[dt.date | None]:
-    """Process the files that arrived on ``day``; returns the event days it
-    rebuilt."""
-    spark = lines.sparkSession
-    new_lines = lines.filter(F.to_date("arrived_at") == F.lit(day))
-    typed = exports.records(exports.parse_lines(new_lines, fields), fields)
-    staged = typed.drop("file_name", "line_no", "arrived_at").select(
-        "*", F.to_date("date").alias(EVENT_DAY), F.lit(day).alias(ARRIVAL_DAY)
-    )
-    _overwrite_partitions(staged, staging_path, EVENT_DAY, ARRIVAL_DAY)
-
-    # The run's touched days, read from the partitions it just wrote rather
-    # than by parsing its files again; at most the days of one run.
-    schema = struct_type(fields).add(EVENT_DAY, "date").add(ARRIVAL_DAY, "date")
-    staging = spark.read.schema(schema).parquet(staging_path)
+    """The run of arrival day ``day``: rebuild the clean records of the event
+    days its files touch, from the staged files that arrived up to
+    ``through`` (all staged files when None), and replace exactly those day
+    partitions of the clean table. Returns the rebuilt days."""
+    staging = _read_staging(spark, fields, staging_path)
+    # The touched days come from this run's partitions: at most the days of one run.
     this_run = staging.filter(F.col(ARRIVAL_DAY) == F.lit(day)).select(EVENT_DAY).distinct()
     touched = [r[EVENT_DAY] for r in this_run.collect()]
     if not touched:
         return []
     days = [d for d in touched if d is not None]
-    in_touched = F.col(EVENT_DAY).isin(days) if days else F.lit(False)
+    keep = F.col(EVENT_DAY).isin(days) if days else F.lit(False)
     if None in touched:
-        in_touched = in_touched | F.col(EVENT_DAY).isNull()
+        keep = keep | F.col(EVENT_DAY).isNull()
+    if through is not None:
+        keep = keep & (F.col(ARRIVAL_DAY) <= F.lit(through))
 
-    so_far = staging.filter(in_touched).drop(EVENT_DAY, ARRIVAL_DAY)
+    so_far = staging.filter(keep).drop(EVENT_DAY, ARRIVAL_DAY)
     clean = cleaning.clean(so_far, CONSTANT_COLUMNS).select(*CLEAN_COLUMNS)
     _overwrite_partitions(clean, clean_path, "date")
     return touched
 
 
+def run_day(
+    lines: DataFrame,
+    fields: list[tuple[str, str]],
+    day: dt.date,
+    staging_path: str,
+    clean_path: str,
+) -> list[dt.date | None]:
+    """Process the files that arrived on ``day`` as they come in: stage them,
+    then rebuild the days they touch from everything staged. Returns the
+    rebuilt days."""
+    new_lines = lines.filter(
+        (F.col("arrived_at") >= F.lit(day).cast("timestamp_ntz"))
+        & (F.col("arrived_at") < F.date_add(F.lit(day), 1).cast("timestamp_ntz"))
+    )
+    stage_files(new_lines, fields, staging_path)
+    return rebuild_days(lines.sparkSession, fields, day, staging_path, clean_path)
+
+
 def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
     """Read the day-partitioned clean table with its columns in record order."""
     types = dict(DECLARED_FIELDS, date="date")
@@ -92,14 +126,17 @@ def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
 
 
 def maintain_clean_table(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
-    """Run every arrival day in order against the clean table under
-    ``out_dir``; returns the clean table's path."""
+    """Replay the history of arrivals against a new clean table under
+    ``out_dir``: stage every arrived file in one parse, then run each arrival
+    day in order, each rebuilding only the days its files touch from the files
+    arrived by then. Returns the clean table's path."""
     lines = read_export_lines(spark, tables_dir)
     fields = export_jobs.declared(spark, tables_dir)
     staging_path = os.path.join(out_dir, "staging")
     clean_path = os.path.join(out_dir, "clean")
+    stage_files(lines, fields, staging_path)
     for day in arrival_days(lines):
-        run_day(lines, fields, day, staging_path, clean_path)
+        rebuild_days(spark, fields, day, staging_path, clean_path, through=day)
     return clean_path
 
 
