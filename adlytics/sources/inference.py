@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlytics.functions.text import (
@@ -22,30 +22,45 @@ from adlytics.functions.text import (
 )
 from adlytics.sources import exports
 
-# Candidate types, narrowest first, with the check every value must pass.
-_CANDIDATES = (
-    ("integer", is_int32_text),
-    ("bigint", is_int64_text),
-    ("double", is_double_text),
-    ("timestamp", is_timestamp_text),
-)
+# Candidate types, narrowest first. Every 32-bit integer is also a 64-bit
+# integer and a decimal number, so the numeric types form a chain; a
+# timestamp is never a number.
+_NUMERIC = ("integer", "bigint", "double")
+_TIMESTAMP, _OTHER = 3, 4
+
+
+def value_type_code(text: Column) -> Column:
+    """The narrowest candidate type of one non-empty value: 0 integer, 1
+    bigint, 2 double, 3 timestamp, 4 anything else; NULL for empty text.
+    The cases are tried in order and stop at the first that fits."""
+    present = text.isNotNull() & (text != F.lit(""))
+    return (
+        F.when(~present, F.lit(None))
+        .when(is_int32_text(text), F.lit(0))
+        .when(is_int64_text(text), F.lit(1))
+        .when(is_double_text(text), F.lit(2))
+        .when(is_timestamp_text(text), F.lit(_TIMESTAMP))
+        .otherwise(F.lit(_OTHER))
+    )
 
 
 def inferred_types(full_lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per name: ``(name, inferred_type)`` over the non-empty
-    ``_raw_<name>`` values of ``full_lines``; no values gives ``string``."""
+    ``_raw_<name>`` values of ``full_lines``: the narrowest numeric type all
+    values fit, else ``timestamp`` if all are timestamps, else ``string``
+    (also for a column without values)."""
+    codes = full_lines.select(*[value_type_code(F.col(f"_raw_{n}")).alias(f"_c_{n}") for n in names])
     structs = []
     for n in names:
-        raw = F.col(f"_raw_{n}")
-        present = raw.isNotNull() & (raw != F.lit(""))
-        inferred = F.when(F.count_if(present) == 0, F.lit("string"))
-        for type_name, check in _CANDIDATES:
-            fits = F.coalesce(F.bool_and(F.when(present, check(raw))), F.lit(True))
-            inferred = inferred.when(fits, F.lit(type_name))
+        lo, hi = F.min(f"_c_{n}"), F.max(f"_c_{n}")
+        inferred = F.when(hi.isNull(), F.lit("string"))
+        for code, type_name in enumerate(_NUMERIC):
+            inferred = inferred.when(hi == code, F.lit(type_name))
+        inferred = inferred.when((lo == _TIMESTAMP) & (hi == _TIMESTAMP), F.lit("timestamp"))
         structs.append(
             F.struct(F.lit(n).alias("name"), inferred.otherwise(F.lit("string")).alias("inferred_type"))
         )
-    return full_lines.agg(F.array(*structs).alias("_t")).select(F.inline("_t"))
+    return codes.agg(F.array(*structs).alias("_t")).select(F.inline("_t"))
 
 
 def misordered_files(texts: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
