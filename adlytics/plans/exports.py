@@ -119,6 +119,21 @@ def late_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.late_rows_by_day(export_records(spark, tables_dir))
 
 
+# Files whose whole text, lines in order, equals another file's text; the
+# earliest arrival (then the smaller name) is the original.
+DUPLICATE_EXPORT_FILES_SQL = """
+WITH content AS (
+  SELECT file_name, max(arrived_at) AS arrived_at,
+         string_agg(CAST(line_no AS VARCHAR) || ':' || line, chr(10) ORDER BY line_no) AS body
+  FROM ad_export_lines GROUP BY file_name
+), groups AS (
+  SELECT body, count(*) AS copies, first(file_name ORDER BY arrived_at, file_name) AS original_file
+  FROM content GROUP BY body HAVING count(*) >= 2
+)
+SELECT c.file_name, g.original_file, g.copies FROM content c JOIN groups g USING (body)
+"""
+
+
 def duplicate_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export files delivered more than once with identical content."""
     return files.duplicate_files(read_export_lines(spark, tables_dir))

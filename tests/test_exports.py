@@ -15,6 +15,7 @@ from adlytics.operators import files
 from adlytics.plans import exports as jobs
 from adlytics.sources import exports, inference
 from tests.export_rules import parse, parse_double, parse_int, parse_ts
+from tests.oracle import assert_same_rows
 
 FIELDS = list(DECLARED_FIELDS)
 
@@ -132,6 +133,7 @@ def test_duplicate_files(spark, data_root):
                 expected[n] = (original, len(names))
     got = {r[0]: (r[1], r[2]) for r in jobs.duplicate_export_files(spark, tables_dir).collect()}
     assert got == expected and expected
+    assert_same_rows(jobs.duplicate_export_files(spark, tables_dir), jobs.DUPLICATE_EXPORT_FILES_SQL, tables_dir)
 
 
 def test_clean_export_records(spark, folder):
