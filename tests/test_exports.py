@@ -15,6 +15,7 @@ from adlytics.operators import files
 from adlytics.plans import exports as jobs
 from adlytics.sources import exports, inference
 from tests.export_rules import parse, parse_double, parse_int, parse_ts
+from adlytics.plans import exports_sql
 from tests.oracle import assert_same_rows
 
 FIELDS = list(DECLARED_FIELDS)
@@ -228,3 +229,19 @@ def test_hand_built_faults(spark):
     assert by_name["measurable_impressions"]["files_misordered"] == 1
     with pytest.raises(inference.SchemaMismatch):
         inference.require_conformance(conf)
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (jobs.export_load, exports_sql.EXPORT_LOAD_SQL),
+        (jobs.export_quarantine, exports_sql.EXPORT_QUARANTINE_SQL),
+        (jobs.normalize_date_text, exports_sql.NORMALIZE_DATE_TEXT_SQL),
+        (jobs.late_rows_by_day, exports_sql.LATE_ROWS_BY_DAY_SQL),
+        (jobs.clean_export_records, exports_sql.CLEAN_EXPORT_RECORDS_SQL),
+    ],
+    ids=["export_load", "export_quarantine", "normalize_date_text", "late_rows_by_day", "clean_export_records"],
+)
+def test_export_jobs_match_sql(spark, folder, job, sql):
+    tables_dir, _ = folder
+    assert_same_rows(job(spark, tables_dir), sql, tables_dir)
