@@ -150,3 +150,7 @@ SELECT coalesce(k.date, d.date) AS date, k.daily_impressions, k.daily_revenue,
        coalesce(d.dropped_rows, 0) AS dropped_rows
 FROM kept k FULL JOIN dropped d ON k.date = d.date
 """
+
+# Clean export records as a subquery (records with their day, each distinct
+# clean record once), for statements built on them.
+CLEAN_EXPORT_SUBQUERY_SQL = _RECORDS_WITH_ARRIVAL + f"SELECT DISTINCT {_CLEAN_SELECT} FROM records"

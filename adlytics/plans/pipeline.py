@@ -26,11 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.columns import CONSTANT_COLUMNS
 from adlytics.operators import cleaning, profiling
-from adlytics.plans import delivery, exports, series
+from adlytics.plans import delivery, exports, exports_sql, series
 from adlytics.sources.tables import read_ad_delivery
 from adlytics.storage import new_run_dir
 
 
+# The chart series of the whole job, in SQL: over the clean export records,
+# and over the clean typed records.
+AD_REPORT_RUN_SQL = series.charts_sql(exports_sql.CLEAN_EXPORT_SUBQUERY_SQL)
+REPORT_PIPELINE_SQL = series.charts_sql(delivery.CLEAN_RECORDS_SQL)
+
+
 def _write(df: DataFrame, path: str) -> str:
     df.write.mode("overwrite").parquet(path)
     return path

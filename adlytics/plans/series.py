@@ -42,6 +42,60 @@ DAILY_REVENUE = Chart("revenue_time_series", "Daily Revenue Over Time", "lines")
 CHARTS: tuple[Chart, ...] = (SITE_AD_TYPE, ADVERTISER_REVENUE, DAILY_IMPRESSIONS, MOVING_AVG, DAILY_REVENUE)
 
 
+# SQL statements of the five series over a view ``clean`` of clean records,
+# for DuckDB: (position, x, y) per chart.
+_SERIES_OVER_CLEAN = {
+    SITE_AD_TYPE: """
+SELECT CAST(row_number() OVER (ORDER BY site_id ASC NULLS FIRST, ad_type_id ASC NULLS FIRST) AS INTEGER)
+         AS position,
+       'Site: ' || coalesce(CAST(site_id AS VARCHAR), 'null') || ', AdType: '
+         || coalesce(CAST(ad_type_id AS VARCHAR), 'null') AS x,
+       CAST(sum(total_impressions) AS DOUBLE) AS y
+FROM clean GROUP BY site_id, ad_type_id""",
+    ADVERTISER_REVENUE: """
+SELECT CAST(row_number() OVER (ORDER BY advertiser_id ASC NULLS FIRST) AS INTEGER) AS position,
+       CAST(advertiser_id AS VARCHAR) AS x, avg(total_revenue) AS y
+FROM clean GROUP BY advertiser_id""",
+    DAILY_IMPRESSIONS: """
+SELECT CAST(row_number() OVER (ORDER BY date ASC NULLS FIRST) AS INTEGER) AS position,
+       strftime(date, '%Y-%m-%d') AS x, CAST(sum(total_impressions) AS DOUBLE) AS y
+FROM clean GROUP BY date""",
+    MOVING_AVG: """
+SELECT CAST(row_number() OVER (ORDER BY date ASC NULLS FIRST) AS INTEGER) AS position,
+       strftime(date, '%Y-%m-%d') AS x,
+       avg(sum(total_impressions)) OVER (ORDER BY date ASC NULLS FIRST
+                                         ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS y
+FROM clean GROUP BY date""",
+    DAILY_REVENUE: """
+SELECT CAST(row_number() OVER (ORDER BY date ASC NULLS FIRST) AS INTEGER) AS position,
+       strftime(date, '%Y-%m-%d') AS x, sum(total_revenue) AS y
+FROM clean GROUP BY date""",
+}
+
+
+def series_sql(clean_sql: str, chart: Chart) -> str:
+    """One chart's series in SQL, over the clean records given by ``clean_sql``."""
+    return f"WITH clean AS ({clean_sql})\n{_SERIES_OVER_CLEAN[chart]}"
+
+
+def charts_sql(clean_sql: str) -> str:
+    """All five series with chart, title and mode, over ``clean_sql``."""
+    parts = [
+        f"SELECT '{c.name}' AS chart, '{c.title}' AS title, '{c.mode}' AS mode, position, x, y "
+        f"FROM ({_SERIES_OVER_CLEAN[c]})"
+        for c in CHARTS
+    ]
+    return f"WITH clean AS ({clean_sql})\n" + "\nUNION ALL\n".join(parts)
+
+
+SERIES_SITE_AD_TYPE_SQL = series_sql(delivery.CLEAN_RECORDS_SQL, SITE_AD_TYPE)
+SERIES_ADVERTISER_REVENUE_SQL = series_sql(delivery.CLEAN_RECORDS_SQL, ADVERTISER_REVENUE)
+SERIES_DAILY_IMPRESSIONS_SQL = series_sql(delivery.CLEAN_RECORDS_SQL, DAILY_IMPRESSIONS)
+SERIES_MOVING_AVG_SQL = series_sql(delivery.CLEAN_RECORDS_SQL, MOVING_AVG)
+SERIES_DAILY_REVENUE_SQL = series_sql(delivery.CLEAN_RECORDS_SQL, DAILY_REVENUE)
+SERIES_WRITE_ROUNDTRIP_SQL = charts_sql(delivery.CLEAN_RECORDS_SQL)
+
+
 def to_series(df: DataFrame, order: Sequence[str], x: Column, y: Column) -> DataFrame:
     """Number the rows of ``df`` by ``order`` (ascending, NULL first) and keep
     ``x`` as text and ``y`` as a double."""

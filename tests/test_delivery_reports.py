@@ -3,7 +3,7 @@ regular tables and on a copy with NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from adlytics.plans import delivery
+from adlytics.plans import delivery, series
 from tests.oracle import assert_same_rows
 
 REPORTS = {
@@ -82,6 +82,11 @@ REPORTS = {
     "report_reconciliation": (delivery.report_reconciliation, delivery.REPORT_RECONCILIATION_SQL),
     "id_hierarchy_conflicts": (delivery.id_hierarchy_conflicts, delivery.ID_HIERARCHY_CONFLICTS_SQL),
     "impressions_by_device_os": (delivery.impressions_by_device_os, delivery.IMPRESSIONS_BY_DEVICE_OS_SQL),
+    "series_site_ad_type": (series.series_site_ad_type, series.SERIES_SITE_AD_TYPE_SQL),
+    "series_advertiser_revenue": (series.series_advertiser_revenue, series.SERIES_ADVERTISER_REVENUE_SQL),
+    "series_daily_impressions": (series.series_daily_impressions, series.SERIES_DAILY_IMPRESSIONS_SQL),
+    "series_moving_avg": (series.series_moving_avg, series.SERIES_MOVING_AVG_SQL),
+    "series_daily_revenue": (series.series_daily_revenue, series.SERIES_DAILY_REVENUE_SQL),
 }
 
 
