@@ -154,3 +154,65 @@ FROM kept k FULL JOIN dropped d ON k.date = d.date
 # Clean export records as a subquery (records with their day, each distinct
 # clean record once), for statements built on them.
 CLEAN_EXPORT_SUBQUERY_SQL = _RECORDS_WITH_ARRIVAL + f"SELECT DISTINCT {_CLEAN_SELECT} FROM records"
+
+# Per export file: arrival, delivery day, stored, data, valid and rejected
+# lines, and the span of event days of its valid records.
+EXPORT_FILE_AUDIT_SQL = DATA_LINES_SQL + """
+SELECT f.file_name, f.arrived_at,
+       TRY_CAST(regexp_extract(f.file_name, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS delivery_day,
+       f.lines, coalesce(p.data_lines, 0) AS data_lines, coalesce(p.valid_lines, 0) AS valid_lines,
+       coalesce(p.data_lines, 0) - coalesce(p.valid_lines, 0) AS rejected_lines,
+       p.first_event_day, p.last_event_day
+FROM (SELECT file_name, max(arrived_at) AS arrived_at, count(*) AS lines FROM texts GROUP BY file_name) f
+LEFT JOIN (
+  SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE valid) AS valid_lines,
+         min(CASE WHEN valid THEN CAST(TRY_CAST(v_date AS TIMESTAMP) AS DATE) END) AS first_event_day,
+         max(CASE WHEN valid THEN CAST(TRY_CAST(v_date AS TIMESTAMP) AS DATE) END) AS last_event_day
+  FROM parsed GROUP BY file_name
+) p USING (file_name)
+"""
+
+
+def _type_code(v: str) -> str:
+    return (
+        f"CASE WHEN {v} IS NULL OR {v} = '' THEN NULL "
+        f"WHEN {_check(v, 'integer')} THEN 0 "
+        f"WHEN regexp_full_match({v}, '{_INT}') AND TRY_CAST({v} AS BIGINT) IS NOT NULL THEN 1 "
+        f"WHEN {_check(v, 'double')} THEN 2 "
+        f"WHEN {_check(v, 'timestamp')} THEN 3 ELSE 4 END"
+    )
+
+
+def _inferred(c: str) -> str:
+    return (
+        f"CASE WHEN max({c}) IS NULL THEN 'string' WHEN max({c}) = 0 THEN 'integer' "
+        f"WHEN max({c}) = 1 THEN 'bigint' WHEN max({c}) = 2 THEN 'double' "
+        f"WHEN min({c}) = 3 AND max({c}) = 3 THEN 'timestamp' ELSE 'string' END"
+    )
+
+
+# Per declared field: the type inferred from the full-width data lines (the
+# narrowest numeric type every non-empty value fits, else timestamp, else
+# string) and the files whose header puts the field elsewhere.
+SCHEMA_CONFORMANCE_SQL = (
+    DATA_LINES_SQL.rstrip()
+    + """, codes AS (
+  SELECT """
+    + ", ".join(f"{_type_code(f'v_{n}')} AS c_{n}" for n in AD_COLUMNS)
+    + f"""
+  FROM parsed WHERE n_fields = {len(DECLARED_FIELDS)}
+), inferred AS (
+"""
+    + "\nUNION ALL\n".join(
+        f"  SELECT '{n}' AS name, {_inferred(f'c_{n}')} AS inferred_type FROM codes" for n in AD_COLUMNS
+    )
+    + """
+)
+SELECT d.position, d.name, d.type AS declared_type, i.inferred_type,
+       i.inferred_type = d.type AS type_matches,
+       (SELECT count(*) FROM headers h
+        WHERE list_position(h.names, d.name) > 0 AND list_position(h.names, d.name) <> d.position)
+         AS files_misordered
+FROM declared_fields d JOIN inferred i USING (name)
+"""
+)

@@ -239,8 +239,18 @@ def test_hand_built_faults(spark):
         (jobs.normalize_date_text, exports_sql.NORMALIZE_DATE_TEXT_SQL),
         (jobs.late_rows_by_day, exports_sql.LATE_ROWS_BY_DAY_SQL),
         (jobs.clean_export_records, exports_sql.CLEAN_EXPORT_RECORDS_SQL),
+        (jobs.export_file_audit, exports_sql.EXPORT_FILE_AUDIT_SQL),
+        (jobs.schema_conformance, exports_sql.SCHEMA_CONFORMANCE_SQL),
+    ],
+    ids=[
+        "export_load",
+        "export_quarantine",
+        "normalize_date_text",
+        "late_rows_by_day",
+        "clean_export_records",
+        "export_file_audit",
+        "schema_conformance",
     ],
-    ids=["export_load", "export_quarantine", "normalize_date_text", "late_rows_by_day", "clean_export_records"],
 )
 def test_export_jobs_match_sql(spark, folder, job, sql):
     tables_dir, _ = folder
