@@ -255,3 +255,13 @@ def test_hand_built_faults(spark):
 def test_export_jobs_match_sql(spark, folder, job, sql):
     tables_dir, _ = folder
     assert_same_rows(job(spark, tables_dir), sql, tables_dir)
+
+
+def test_csv_scan_inferred(spark, folder):
+    tables_dir, (records, rejects, _) = folder
+    df = jobs.csv_scan_inferred(spark, tables_dir)
+    assert df.count() == len(records) + len(rejects)
+    inferred = {r["name"]: r["inferred_type"] for r in jobs.schema_conformance(spark, tables_dir).collect()}
+    spark_names = {"integer": "int", "bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
+    for name, data_type in df.dtypes[2:]:
+        assert data_type == spark_names[inferred[name]], name
