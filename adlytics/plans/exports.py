@@ -22,6 +22,7 @@ from adlytics.storage import new_run_dir
 
 
 def declared(spark: SparkSession, tables_dir: str) -> list[tuple[str, str]]:
+    """The declared ``(name, type)`` fields of the records, in file order."""
     return declared_field_list(read_declared_fields(spark, tables_dir))
 
 
