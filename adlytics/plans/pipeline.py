@@ -28,7 +28,7 @@ from adlytics.columns import CONSTANT_COLUMNS
 from adlytics.operators import cleaning, profiling
 from adlytics.plans import delivery, exports, exports_sql, series
 from adlytics.sources.tables import read_ad_delivery
-from adlytics.storage import new_run_dir
+from adlytics.storage import new_run_dir, write_tables
 
 
 # The chart series of the whole job, in SQL: over the clean export records,
@@ -37,27 +37,34 @@ AD_REPORT_RUN_SQL = series.charts_sql(exports_sql.CLEAN_EXPORT_SUBQUERY_SQL)
 REPORT_PIPELINE_SQL = series.charts_sql(delivery.CLEAN_RECORDS_SQL)
 
 
-def _write(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def report_records(records: DataFrame, out_dir: str) -> str:
     """Profile, clean and report typed delivery records, writing every output
-    under ``out_dir``. Returns the folder of chart series."""
-    spark = records.sparkSession
-    _write(profiling.preview(records, 15), os.path.join(out_dir, "preview_rows"))
-    _write(profiling.summary_stats(records), os.path.join(out_dir, "summary_raw"))
-    _write(profiling.distinct_counts(records), os.path.join(out_dir, "distinct_counts"))
+    under ``out_dir``. Returns the folder of chart series.
 
-    clean_path = _write(cleaning.clean(records, CONSTANT_COLUMNS), os.path.join(out_dir, "clean"))
+    Outputs that do not depend on each other are written concurrently: the
+    raw profiles with the clean table, then everything built from the
+    written clean table.
+    """
+    spark = records.sparkSession
+    clean_path = os.path.join(out_dir, "clean")
+    write_tables(
+        [
+            (cleaning.clean(records, CONSTANT_COLUMNS), clean_path),
+            (profiling.preview(records, 15), os.path.join(out_dir, "preview_rows")),
+            (profiling.summary_stats(records), os.path.join(out_dir, "summary_raw")),
+            (profiling.distinct_counts(records), os.path.join(out_dir, "distinct_counts")),
+        ]
+    )
     clean = spark.read.parquet(clean_path)
-    _write(profiling.summary_stats(clean), os.path.join(out_dir, "summary_clean"))
-    _write(delivery.grouped_reports_of(clean), os.path.join(out_dir, "grouped_reports"))
-    _write(delivery.time_series_report_of(clean), os.path.join(out_dir, "time_series_report"))
-
     series_dir = os.path.join(out_dir, "series")
-    series.write_all_series(clean, series_dir)
+    write_tables(
+        [
+            (profiling.summary_stats(clean), os.path.join(out_dir, "summary_clean")),
+            (delivery.grouped_reports_of(clean), os.path.join(out_dir, "grouped_reports")),
+            (delivery.time_series_report_of(clean), os.path.join(out_dir, "time_series_report")),
+            *series.series_outputs(clean, series_dir),
+        ]
+    )
     return series_dir
 
 

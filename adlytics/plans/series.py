@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adlytics.functions.dates import day_text
 from adlytics.functions.text import pair_label
 from adlytics.plans import delivery
-from adlytics.storage import new_run_dir
+from adlytics.storage import new_run_dir, write_tables
 
 
 @dataclass(frozen=True)
@@ -190,9 +190,19 @@ def read_series(spark: SparkSession, out_dir: str, charts: Sequence[Chart] = CHA
     return out
 
 
+def series_outputs(clean: DataFrame, out_dir: str) -> list[tuple[DataFrame, str]]:
+    """The five chart series with their titles and modes, each paired with its
+    own output path under ``out_dir``."""
+    return [
+        (with_chart(s, chart), os.path.join(out_dir, chart.name))
+        for chart, s in all_series(clean).items()
+    ]
+
+
 def write_all_series(clean: DataFrame, out_dir: str) -> None:
-    for chart, series in all_series(clean).items():
-        write_series(series, chart, out_dir)
+    """Write the five chart series, each to its own output, replacing earlier
+    output of the same chart."""
+    write_tables(series_outputs(clean, out_dir))
 
 
 def series_write_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
