@@ -18,7 +18,7 @@ from adlytics.sources.tables import (
     read_declared_fields,
     read_export_lines,
 )
-from adlytics.storage import new_run_dir
+from adlytics.storage import new_run_dir, write_tables
 
 
 def declared(spark: SparkSession, tables_dir: str) -> list[tuple[str, str]]:
@@ -56,14 +56,17 @@ def write_export_load(
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     records_path = os.path.join(out_dir, "records")
     quarantine_path = os.path.join(out_dir, "export_quarantine")
+    outputs = [
+        (exports.records(parsed, fields), records_path),
+        (exports.rejects(parsed), quarantine_path),
+    ]
+    if conformance:
+        report = inference.conformance_of_parsed(parsed, read_declared_fields(spark, tables_dir), fields)
+        outputs.append((report, os.path.join(out_dir, "schema_conformance")))
     try:
-        exports.records(parsed, fields).write.mode("overwrite").parquet(records_path)
-        exports.rejects(parsed).write.mode("overwrite").parquet(quarantine_path)
-        if conformance:
-            report = inference.conformance_of_parsed(
-                parsed, read_declared_fields(spark, tables_dir), fields
-            )
-            report.write.mode("overwrite").parquet(os.path.join(out_dir, "schema_conformance"))
+        # The writes share the persisted parse; a partition is computed once
+        # and the other jobs wait for its cached copy.
+        write_tables(outputs)
     finally:
         parsed.unpersist()
     return records_path, quarantine_path
