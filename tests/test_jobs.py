@@ -95,3 +95,24 @@ def test_report_pipeline_on_typed_records(spark, data_root):
         part = series.with_chart(s, chart)
         expected = part if expected is None else expected.unionByName(part)
     assert _bag(got) == _bag(expected)
+
+
+def test_history_replay_is_as_of_each_run(spark, data_root):
+    from pyspark.sql import functions as F
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="replay-")
+    lines = read_export_lines(spark, tables_dir)
+    fields = exports.declared(spark, tables_dir)
+    staging, clean = os.path.join(out, "staging"), os.path.join(out, "clean")
+    day_overwrite.stage_files(lines, fields, staging)
+    days = day_overwrite.arrival_days(lines)
+    k = len(days) // 2
+    touched = []
+    for d in days[: k + 1]:
+        touched = day_overwrite.rebuild_days(spark, fields, d, staging, clean, through=d)
+    wanted = [d for d in touched if d is not None]
+    table = day_overwrite.read_clean_table(spark, clean).filter(F.col("date").isin(wanted))
+    arrived = exports.export_records(spark, tables_dir).filter(F.to_date("arrived_at") <= F.lit(days[k]))
+    expected = exports.clean_export_records_of(arrived).filter(F.col("date").isin(wanted))
+    assert wanted and _bag(table) == _bag(expected)
