@@ -48,6 +48,9 @@ def forecast_daily(
     ).select(day, F.lit(None).cast(daily.schema[measure].dataType).alias(measure))
     future = assembler.transform(future.select("*", *_features(F.col(day), origin)))
 
-    fitted = model.transform(train).select(day, measure, F.col("_p").alias(name), F.lit(False).alias("is_forecast"))
-    ahead = model.transform(future).select(day, measure, F.col("_p").alias(name), F.lit(True).alias("is_forecast"))
-    return fitted.unionByName(ahead)
+    def predicted(df: DataFrame, is_forecast: bool) -> DataFrame:
+        return model.transform(df).select(
+            day, measure, F.col("_p").alias(name), F.lit(is_forecast).alias("is_forecast")
+        )
+
+    return predicted(train, False).unionByName(predicted(future, True))

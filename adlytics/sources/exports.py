@@ -186,7 +186,9 @@ def parse_lines(
         column_name.alias("column_name"),
         *[F.col(f"_raw_{n}") for n, _ in fields],
         *[
-            F.when(~F.col(f"_empty_{n}") & F.col(f"_ok_{n}"), F.col(f"_raw_{n}").try_cast(SPARK_TYPES[t]))
+            F.when(
+                ~F.col(f"_empty_{n}") & F.col(f"_ok_{n}"), F.col(f"_raw_{n}").try_cast(SPARK_TYPES[t])
+            )
             .cast(SPARK_TYPES[t])
             .alias(n)
             for n, t in fields
