@@ -19,7 +19,10 @@
   table once the arrivals have passed its closing time.
 
 Input files must each hold whole export files (all lines of a file arrive
-together), which is how export files are delivered.
+together), which is how export files are delivered. Deduplication keeps
+every distinct record it has seen in the state store, so on a cluster run
+these jobs with the RocksDB state store provider, which keeps state on
+local disk and checkpoints it incrementally.
 """
 
 from __future__ import annotations
