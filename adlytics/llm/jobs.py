@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm import bpe, decontaminate, exact_dedup, language, line_dedup, near_duplicates
+from adlytics.llm import (
+    bpe,
+    chat,
+    decontaminate,
+    exact_dedup,
+    language,
+    line_dedup,
+    near_duplicates,
+    personal_data,
+    resampling,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,6 +36,43 @@ def vocabulary(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text(encoding="utf-8")
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its e-mail and IP addresses, card and phone numbers: how many, a digest, and where they stand."""
+    found = personal_data.find_personal_data(table(spark, tables_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [
+        (F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.joined(F.col("base")), 256).alias("base_sha256"),
+        personal_data.joined(F.concat("base", "found")).alias("spans"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every turn of every conversation, with the roles in a legal order, as training text."""
+    return chat.repair_conversations(table(spark, tables_dir, "conversations"))
+
+
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half of the documents, drawn to resemble those labelled as good."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    good = docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    return resampling.resample(docs, good)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how likely it is toxic, learned from two thirds of the labelled ones."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    unseen = held_out(F.col("doc_id"), 3, 1)
+    costs = toxicity.letter_costs(toxicity.trigram_counts(docs))
+    examples = docs.where(~unseen).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.score_toxicity(docs, costs, toxicity.learn(examples, costs))
+    return scored.select("doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def common_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its number of lines, how many are dropped as common to ten documents or more, and a digest of the rest."""
     kept = line_dedup.drop_common_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
