@@ -130,8 +130,9 @@ def fitted(documents: list[np.ndarray], labels: np.ndarray, rounds: int = 150, s
     """Weights of the features that tell labels apart; feature -1 holds for every document.
 
     Each round weighs documents by how wrong they still are and adds the
-    feature whose presence separates them best, so features that merely come
-    along with one already chosen gain nothing.
+    feature whose presence speaks most for label 1, so features that merely come
+    along with one already chosen gain nothing. No feature speaks for label 0:
+    a long harmless text doesn't excuse an insult in it.
     """
     number = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
     features, signs = np.concatenate(documents), np.where(labels == 1, 1.0, -1.0)
@@ -147,7 +148,7 @@ def fitted(documents: list[np.ndarray], labels: np.ndarray, rounds: int = 150, s
         unit = smooth * weights.mean()
         good = np.add.reduceat((weights * (signs > 0))[number], first) + unit
         bad = np.add.reduceat((weights * (signs < 0))[number], first) + unit
-        gain = (np.sqrt(good) - np.sqrt(bad)) ** 2
+        gain = np.where(good > bad, (np.sqrt(good) - np.sqrt(bad)) ** 2, 0)
         best = int(gain.argmax())
         if gain[best] < 2 * unit:
             break
