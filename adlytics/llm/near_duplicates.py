@@ -247,10 +247,11 @@ def near_duplicates(
     labels = connected_components(links)
 
     # Then with the best linked node of each signature that nodes of several groups share.
-    buckets = sets.select("node", "size", "sketch", F.explode("signatures").alias("signature"))
+    buckets = sets.select("node", F.explode("signatures").alias("signature"))
     tried = ranked.select("a", "b")
     while True:
         held = runs.stored(contested(buckets, labels))
+        buckets = held.select("node", "signature")  # groups only grow, so no other signature comes back
         degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
         best = F.max_by("node", F.struct(F.coalesce("count", F.lit(0)), "node"))
         hubs = held.join(degrees, "node", "left").groupBy("signature").agg(best.alias("hub"))
@@ -264,6 +265,7 @@ def near_duplicates(
         labels = connected_components(links)
 
     # What is left is compared in full, but for pairs that their sketches or sizes rule out.
+    held = held.join(sets.select("node", "size", "sketch"), "node")
     left, right = (held.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "sketch", "label")]) for s in "ab")
     apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
     rest = left.join(
