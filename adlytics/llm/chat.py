@@ -13,8 +13,10 @@ needs to fit into one task, however many turns it has.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,21 +53,22 @@ def moves(role: int) -> list[tuple[int, int, float, str, int]]:
 
 
 MOVES = [moves(role) for role in range(4)]
+#: The lowest cost of a turn of each role, from each state to each other.
+STEPS = np.full((4, 4, 4), np.inf)
+for _role, _moves in enumerate(MOVES):
+    for _before, _after, _cost, _, _ in reversed(_moves):
+        STEPS[_role, _before, _after] = _cost
 
 
-def block_costs(roles: np.ndarray) -> np.ndarray:
+def block_costs(roles: list[int]) -> np.ndarray:
     """The cheapest cost of all turns of a block from each state before it to each state after it."""
     costs = np.where(np.eye(4, dtype=bool), 0.0, np.inf)
-    steps = np.full((4, 4, 4), np.inf)
-    for role in range(4):
-        for before, after, cost, _, _ in MOVES[role]:
-            steps[role, before, after] = min(steps[role, before, after], cost)
     for role in roles:
-        costs = (costs[:, :, None] + steps[role][None]).min(axis=1)
+        costs = (costs[:, :, None] + STEPS[role][None]).min(axis=1)
     return costs
 
 
-def cheapest(roles: np.ndarray, first: int, last: int) -> list[tuple[int, str, int]]:
+def cheapest(roles: list[int], first: int, last: int) -> list[tuple[int, str, int]]:
     """(new role, action, inserted role) of each turn on the cheapest way between two states."""
     best, back = [np.inf] * 4, []
     best[first] = 0.0
@@ -84,6 +87,24 @@ def cheapest(roles: np.ndarray, first: int, last: int) -> list[tuple[int, str, i
     return found[::-1]
 
 
+def entered(tables: list[list[float]]) -> list[int]:
+    """The states before, between and after the blocks of a conversation on its cheapest way."""
+    tables = [np.array(t).reshape(4, 4) for t in tables]
+    reached = [np.array([0.0, np.inf, np.inf, np.inf])]
+    for table in tables:
+        reached.append((reached[-1][:, None] + table).min(axis=0))
+    states = [int(reached[-1].argmin())]
+    for table, before in zip(tables[::-1], reached[-2::-1], strict=True):
+        states.append(int((before + table[:, states[-1]]).argmin()))
+    return states[::-1]
+
+
+def rendered(role: int, action: str, inserted: int, text: str | None) -> str:
+    """A turn as training text, with the empty turn before it if there is one."""
+    start = "\n" if action == "merge" else f"<|{ROLES[role]}|>\n"
+    return (f"<|{ROLES[inserted]}|>\n" if inserted else "") + start + (text or "")
+
+
 def repair_conversations(turns: DataFrame) -> DataFrame:
     """The turns of `turns` (`conv_id`, `turn`, `role`, `text`) in a legal order of roles.
 
@@ -105,48 +126,48 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     held = turns.select("conv_id", "turn", "role", "text").withColumns(
         {"number": number.cast("int"), "block": F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-(1 << 40)))}
     )
-    order = ["turn", "role", "text"]
-
-    def costs(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(order, na_position="first")
-        table = block_costs(block["number"].to_numpy())
-        return pd.DataFrame({"conv_id": pd.array([key[0]], "Int64"), "block": [key[1]], "costs": [table.ravel().tolist()]})
-
-    def states(conversation: pd.DataFrame) -> pd.DataFrame:
-        conversation = conversation.sort_values("block").reset_index(drop=True)
-        tables = [np.array(c).reshape(4, 4) for c in conversation["costs"]]
-        reached = [np.array([0.0, np.inf, np.inf, np.inf])]
-        for table in tables:
-            reached.append((reached[-1][:, None] + table).min(axis=0))
-        after = [int(reached[-1].argmin())]
-        for table, before in zip(tables[::-1], reached[-2::-1], strict=True):
-            after.append(int((before + table[:, after[-1]]).argmin()))
-        after.reverse()
-        return conversation[["conv_id", "block"]].assign(first=after[:-1], last=after[1:])
-
-    def repaired(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(order, na_position="first").reset_index(drop=True)
-        found = cheapest(block["number"].to_numpy(), int(block["first"][0]), int(block["last"][0]))
-        texts = [
-            (f"<|{ROLES[inserted]}|>\n" if inserted else "") + ("\n" if action == "merge" else f"<|{ROLES[role]}|>\n") + (text or "")
-            for (role, action, inserted), text in zip(found, block["text"], strict=True)
-        ]
-        return block[["conv_id", "turn", "role"]].assign(
-            new_role=[ROLES[f[0]] for f in found],
-            action=[f[1] for f in found],
-            inserted=[ROLES[f[2]] if f[2] else None for f in found],
-            rendered=texts,
-        )
-
+    ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "number")))
+    blocks = runs.stored(held.groupBy("conv_id", "block").agg(ordered.alias("turns")))
     kind = dict(turns.dtypes)
-    tables = held.select("conv_id", "block", *order, "number").groupBy("conv_id", "block").applyInPandas(
+
+    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [block_costs(numbers).ravel().tolist() for numbers in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.float64()))], ["conv_id", "block", "costs"])
+
+    def ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [entered([p["costs"] for p in row]) for row in batch.column(1).to_pylist()]
+            rows = [i for i, states in enumerate(parts) for _ in states[1:]]
+            numbers = [p["block"] for row in batch.column(1).to_pylist() for p in row]
+            first, last = ([s for states in parts for s in (states[:-1], states[1:])[i]] for i in (0, 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in (numbers, first, last))],
+                ["c", "b", "first", "last"],
+            )
+
+    def repaired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (turns_, first, last) in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)):
+                found = cheapest([t["number"] for t in turns_], first, last)
+                columns = {
+                    "conv_id": batch.column(0).take(pa.array([i] * len(found), pa.int64())),
+                    "turn": pa.array([t["turn"] for t in turns_], batch.schema.field(1).type.value_type.field("turn").type),
+                    "role": pa.array([t["role"] for t in turns_], pa.string()),
+                    "new_role": pa.array([ROLES[role] for role, _, _ in found], pa.string()),
+                    "action": pa.array([action for _, action, _ in found], pa.string()),
+                    "inserted": pa.array([ROLES[inserted] or None for _, _, inserted in found], pa.string()),
+                    "rendered": pa.array([rendered(*f, t["text"]) for f, t in zip(found, turns_, strict=True)], pa.string()),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    tables = blocks.select("conv_id", "block", "turns.number").mapInArrow(
         costs, f"conv_id {kind['conv_id']}, block long, costs array<double>"
     )
-    ways = runs.stored(
-        tables.groupBy("conv_id").applyInPandas(states, f"conv_id {kind['conv_id']}, block long, first int, last int")
-    ).select(F.col("conv_id").alias("c"), F.col("block").alias("b"), "first", "last")
-    joined = held.join(ways, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b"))).drop("c", "b")
-    return joined.groupBy("conv_id", "block").applyInPandas(
+    parts = tables.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("block", "costs"))).alias("parts"))
+    states = parts.mapInArrow(ways, f"c {kind['conv_id']}, b long, first long, last long")
+    joined = blocks.join(states, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b")))
+    return joined.select("conv_id", "turns", "first", "last").mapInArrow(
         repaired,
         f"conv_id {kind['conv_id']}, turn {kind['turn']}, role string, new_role string, action string, inserted string, rendered string",
     )

@@ -79,13 +79,14 @@ def letter_costs(counts: np.ndarray) -> np.ndarray:
 def restored(word: str, costs: np.ndarray) -> str:
     """The likeliest plain spelling of a word in lower case: the cheapest path through its possible letters."""
     states = {(0, 0, ""): (0.0, "")}
-    for place, char in enumerate(word):
+    for char in word:
         options = [(char, 0.0)] if char.isalpha() else [(c, DISGUISED) for c in DISGUISES.get(char, "")]
         if char in SEPARATORS or not options:
             options.append(("", SEPARATED))
         found: dict[tuple[int, int, str], tuple[float, str]] = {}
         for (a, b, last), (cost, text) in states.items():
-            for letter, extra in [*options, *([("", REPEATED)] if place and char == word[place - 1] else [])]:
+            again = [("", REPEATED)] if last and any(letter == last for letter, _ in options) else []
+            for letter, extra in options + again:
                 if letter:
                     c = int(letter_class(ord(letter[0])))
                     state, now = (b, c, letter), (cost + extra + costs[a, b, c], text + letter)
