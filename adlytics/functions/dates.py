@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 DAY_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 # Text of exactly ``YYYY-MM-DD HH:MM:SS`` with two-digit parts.
-_DAY_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_DAY_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def calendar_day(col: Column, data_type: T.DataType, pattern: str = DAY_TIME_PATTERN) -> Column:

@@ -75,10 +75,13 @@ def rollup_totals(
     for i in range(n - 1, -1, -1):
         # Grouping by the first i + 1 keys leaves the last n - i - 1 keys rolled up.
         label = F.when(gid == (1 << (n - i - 1)) - 1, F.lit(levels[n - 1 - i])).otherwise(label)
-    agg = [F.sum(measure).alias(name), F.grouping_id(*keys).alias("_gid")]
-    return df.rollup(*keys).agg(*agg).select(
-        label.alias("level"), *keys, name
-    )
+    groups = df.groupBy(*keys).agg(F.sum(measure).alias(name))
+    agg = [F.sum(name).alias(name), F.grouping_id(*keys).alias("_gid")]
+    subtotals = groups.rollup(*keys).agg(*agg).filter(gid < (1 << n) - 1)
+    # Taken by itself, the grand total has a row even when there are no groups.
+    no_keys = [F.lit(None).cast(groups.schema[k].dataType).alias(k) for k in keys]
+    total = groups.agg(F.sum(name).alias(name)).select(F.lit(levels[-1]).alias("level"), *no_keys, name)
+    return subtotals.select(label.alias("level"), *keys, name).unionByName(total)
 
 
 def breakdown(

@@ -30,9 +30,12 @@ def forecast_daily(
 
     Returns ``(day, measure, name, is_forecast)``: every observed day with
     its fitted value, then the forecast days with ``measure`` NULL. Days with
-    a NULL day or value are left out of the fit.
+    a NULL day or value are left out of the fit; without any other there are
+    no rows.
     """
     observed = daily.filter(F.col(day).isNotNull() & F.col(measure).isNotNull()).select(day, measure)
+    if observed.isEmpty():
+        return observed.select(day, measure, F.lit(None).cast("double").alias(name), F.lit(False).alias("is_forecast"))
     origin = observed.agg(F.min(day)).scalar()
     assembler = VectorAssembler(
         inputCols=["_t", *[f"_w{k}" for k in _WEEKDAYS]], outputCol="_features"

@@ -54,7 +54,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
-            (F.count_distinct(c) + F.max(F.col(c).isNull().cast("long"))).alias(
+            (F.count_distinct(c) + F.coalesce(F.max(F.col(c).isNull().cast("long")), F.lit(0))).alias(
                 "distinct_count"
             ),
         )
@@ -91,16 +91,22 @@ def approx_distinct_counts(
     estimate = F.approx_count_distinct(F.when(~F.col("_null"), F.col("_hash")), rsd) + F.max(
         F.col("_null").cast("long")
     )
-    return (
+    estimates = (
         df.select(F.inline(pairs))
         .groupBy("column_name")
         .agg(estimate.alias("approx_distinct_count"))
     )
+    # A table without rows still has its columns, each with no value.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    return names.join(estimates, "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct_count", F.lit(0)).cast("long").alias("approx_distinct_count")
+    )
 
 
 def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Columns holding a single value throughout: every row the same value, or
-    every row NULL. One value plus some NULLs is not constant.
+    every row NULL. One value plus some NULLs is not constant, and a table
+    without rows has no constant column.
 
     Decided from the minimum, maximum and NULL count of each column, which
     needs no shuffle of distinct values.
@@ -110,7 +116,7 @@ def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     for c in cols:
         nulls = F.count_if(F.col(c).isNull())
         values = F.count(c)
-        constant = (values == 0) | ((nulls == 0) & (F.min(c) == F.max(c)))
+        constant = ((values == 0) & (nulls > 0)) | ((nulls == 0) & (F.min(c) == F.max(c)))
         structs.append(F.struct(F.lit(c).alias("column_name"), constant.alias("constant")))
     return (
         _one_row_per_column(df, structs)

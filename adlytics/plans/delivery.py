@@ -311,6 +311,25 @@ def revenue_share_by_channel_daily(spark: SparkSession, tables_dir: str) -> Data
     return aggregates.with_share_within(daily, [DATE], "channel_revenue", "percentage_share")
 
 
+CHANNEL_REVENUE_TREND_SQL = _WITH_CLEAN + """
+SELECT monetization_channel_id, date, sum(total_revenue) AS daily_revenue,
+       avg(sum(total_revenue)) OVER (PARTITION BY monetization_channel_id ORDER BY date NULLS FIRST
+                                     ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS moving_avg,
+       round(sum(total_revenue) / NULLIF(sum(sum(total_revenue)) OVER (PARTITION BY date), 0) * 100, 4)
+         AS percentage_share
+FROM clean GROUP BY date, monetization_channel_id
+"""
+
+
+def channel_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's daily revenue with its 8-row moving average and its share of the day."""
+    channel = "monetization_channel_id"
+    daily = aggregates.total_by(clean_delivery(spark, tables_dir), [channel, DATE], REVENUE, "daily_revenue")
+    shares = aggregates.with_share_within(daily, [DATE], "daily_revenue", "percentage_share")
+    trend = timeseries.moving_average(shares, "daily_revenue", partition=[channel])
+    return trend.select(channel, DATE, "daily_revenue", "moving_avg", "percentage_share")
+
+
 GROUPED_REPORTS_SQL = _WITH_CLEAN + """
 SELECT 'impressions_by_site_ad_type' AS report, site_id AS key_1, ad_type_id AS key_2,
        CAST(sum(total_impressions) AS DOUBLE) AS amount, CAST(NULL AS DOUBLE) AS share
@@ -751,7 +770,10 @@ def approx_distinct_geos_by_site(spark: SparkSession, tables_dir: str) -> DataFr
 def daily_impressions_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily impressions with a fitted trend-plus-weekday model and a forecast
     of the 7 days after the data ends."""
-    return forecast.forecast_daily(daily_impressions(spark, tables_dir), "daily_impressions", 7)
+    # Written once, as the fit reads the series many times.
+    path = os.path.join(new_run_dir(spark, "daily_impressions_forecast"), "daily")
+    daily_impressions(spark, tables_dir).write.parquet(path)
+    return forecast.forecast_daily(spark.read.parquet(path), "daily_impressions", 7)
 
 
 # ----------------------------------------------------------- data checks

@@ -20,11 +20,11 @@ def read_csv(
     whose columns are reordered fails instead of binding values to the wrong
     columns.
     """
-    reader = spark.read.option("header", True).option("timestampFormat", timestamp_format)
+    reader = spark.read.option("header", True).options(
+        timestampFormat=timestamp_format, timestampNTZFormat=timestamp_format
+    )
     if schema is None:
-        reader = reader.option("inferSchema", True).option(
-            "timestampNTZFormat", timestamp_format
-        )
+        reader = reader.option("inferSchema", True)
     else:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)

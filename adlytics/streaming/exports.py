@@ -117,9 +117,10 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def clean_columns(records: DataFrame, *keep: str) -> DataFrame:
     """Records reduced to the clean columns (plus ``keep``) with the time cut
-    to its day."""
-    cols = [F.to_date(c).alias(c) if c == "date" else F.col(c) for c in CLEAN_COLUMNS]
-    return records.select(*cols, *keep)
+    to its day. A revenue of minus zero becomes zero, which streams would
+    otherwise tell apart."""
+    clean = {"date": F.to_date("date"), REVENUE: F.when(F.col(REVENUE) == 0, 0.0).otherwise(F.col(REVENUE))}
+    return records.select(*[clean.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS], *keep)
 
 
 def start_dedup(
@@ -220,12 +221,15 @@ def start_watermarked_totals(
         clean_columns(dated.filter(~late), "arrived_at")
         .dropDuplicates(list(CLEAN_COLUMNS))
     )
-    totals = _daily_sums(on_time, F.max("arrived_at").alias("seen_until"))
+    # Every record moves the clock, also late and repeated ones: a group without a day carries it.
+    types = dict(on_time.dtypes)
+    clock = records.select(*[F.lit(None).cast(types[c]).alias(c) for c in CLEAN_COLUMNS], "arrived_at")
+    totals = _daily_sums(on_time.unionByName(clock), F.max("arrived_at").alias("seen_until"))
 
     def write_totals(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _overwrite_partitions(batch.drop("seen_until"), totals_path, "date")
+            _overwrite_partitions(batch.filter("date IS NOT NULL").drop("seen_until"), totals_path, "date")
             seen = batch.agg(F.max("seen_until")).first()[0]
         finally:
             batch.unpersist()

@@ -80,6 +80,7 @@ REPORTS = {
     ),
     "dedup_impact_by_day": (delivery.dedup_impact_by_day, delivery.DEDUP_IMPACT_BY_DAY_SQL),
     "report_reconciliation": (delivery.report_reconciliation, delivery.REPORT_RECONCILIATION_SQL),
+    "channel_revenue_trend": (delivery.channel_revenue_trend, delivery.CHANNEL_REVENUE_TREND_SQL),
     "id_hierarchy_conflicts": (delivery.id_hierarchy_conflicts, delivery.ID_HIERARCHY_CONFLICTS_SQL),
     "impressions_by_device_os": (delivery.impressions_by_device_os, delivery.IMPRESSIONS_BY_DEVICE_OS_SQL),
     "series_site_ad_type": (series.series_site_ad_type, series.SERIES_SITE_AD_TYPE_SQL),
