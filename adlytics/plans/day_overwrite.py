@@ -11,11 +11,9 @@ Files are processed in runs, one per calendar day of arrival. A run
    replaces those day partitions of the clean table; other days stay.
 
 Both writes use dynamic partition overwrite, so repeating a run changes
-nothing; an incremental run (:func:`run_day`) rebuilds from everything
-staged, so even repeating an older run after later ones changes nothing.
-Replaying a history (:func:`maintain_clean_table`) stages all files in one
-parse and then runs the days in order, each reading only the files arrived
-by its day. A NULL date is one day, stored in Spark's default partition.
+nothing; it rebuilds from everything staged, so even repeating an older run
+after later ones changes nothing. A NULL date is one day, stored in Spark's
+default partition.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.columns import CLEAN_COLUMNS, CONSTANT_COLUMNS, DECLARED_FIELDS, struct_type
@@ -37,8 +35,14 @@ EVENT_DAY, ARRIVAL_DAY = "event_day", "arrival_day"
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition: str) -> None:
+    """Replace the partitions that ``df`` has rows of.
+
+    Rows are first brought together by partition, so each gets few files;
+    adaptive execution splits the rows of a large one over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition)
         .parquet(path)
@@ -46,11 +50,16 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition: str) -> None:
 
 
 def arrival_days(lines: DataFrame) -> list[dt.date]:
-    """The calendar days on which files arrived, in order (one per run)."""
+    """The calendar days on which files arrived, in order (one per run); files
+    without an arrival time are a run of their own, the first."""
     rows = lines.select(F.to_date("arrived_at").alias("d")).distinct().orderBy("d").collect()
     return [r["d"] for r in rows]
 
 
+def _equals(column: str, day: dt.date | None) -> Column:
+    return F.col(column).isNull() if day is None else F.col(column) == F.lit(day)
+
+
 def stage_files(lines: DataFrame, fields: list[tuple[str, str]], staging_path: str) -> None:
     """Parse export files and write their typed records to the staging table,
     partitioned by event day and arrival day. Staging the same files again
@@ -72,18 +81,16 @@ def _read_staging(spark: SparkSession, fields, staging_path: str) -> DataFrame:
 def rebuild_days(
     spark: SparkSession,
     fields: list[tuple[str, str]],
-    day: dt.date,
+    day: dt.date | None,
     staging_path: str,
     clean_path: str,
-    through: dt.date | None = None,
 ) -> list[dt.date | None]:
-    """The run of arrival day ``day``: rebuild the clean records of the event
-    days its files touch, from the staged files that arrived up to
-    ``through`` (all staged files when None), and replace exactly those day
+    """Rebuild the clean records of the event days that the files of arrival
+    day ``day`` touch from all staged files, and replace exactly those day
     partitions of the clean table. Returns the rebuilt days."""
     staging = _read_staging(spark, fields, staging_path)
     # The touched days come from this run's partitions: at most the days of one run.
-    this_run = staging.filter(F.col(ARRIVAL_DAY) == F.lit(day)).select(EVENT_DAY).distinct()
+    this_run = staging.filter(_equals(ARRIVAL_DAY, day)).select(EVENT_DAY).distinct()
     touched = [r[EVENT_DAY] for r in this_run.collect()]
     if not touched:
         return []
@@ -91,8 +98,6 @@ def rebuild_days(
     keep = F.col(EVENT_DAY).isin(days) if days else F.lit(False)
     if None in touched:
         keep = keep | F.col(EVENT_DAY).isNull()
-    if through is not None:
-        keep = keep & (F.col(ARRIVAL_DAY) <= F.lit(through))
 
     so_far = staging.filter(keep).drop(EVENT_DAY, ARRIVAL_DAY)
     clean = cleaning.clean(so_far, CONSTANT_COLUMNS).select(*CLEAN_COLUMNS)
@@ -103,17 +108,16 @@ def rebuild_days(
 def run_day(
     lines: DataFrame,
     fields: list[tuple[str, str]],
-    day: dt.date,
+    day: dt.date | None,
     staging_path: str,
     clean_path: str,
 ) -> list[dt.date | None]:
     """Process the files that arrived on ``day`` as they come in: stage them,
     then rebuild the days they touch from everything staged. Returns the
     rebuilt days."""
-    new_lines = lines.filter(
-        (F.col("arrived_at") >= F.lit(day).cast("timestamp_ntz"))
-        & (F.col("arrived_at") < F.date_add(F.lit(day), 1).cast("timestamp_ntz"))
-    )
+    start, end = F.lit(day).cast("timestamp_ntz"), F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
+    arrived = F.col("arrived_at")
+    new_lines = lines.filter(arrived.isNull() if day is None else (arrived >= start) & (arrived < end))
     stage_files(new_lines, fields, staging_path)
     return rebuild_days(lines.sparkSession, fields, day, staging_path, clean_path)
 
@@ -126,17 +130,15 @@ def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
 
 
 def maintain_clean_table(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
-    """Replay the history of arrivals against a new clean table under
-    ``out_dir``: stage every arrived file in one parse, then run each arrival
-    day in order, each rebuilding only the days its files touch from the files
-    arrived by then. Returns the clean table's path."""
+    """Run every arrival day in order against a new clean table under
+    ``out_dir``; no file is parsed before its run. Returns the clean table's
+    path."""
     lines = read_export_lines(spark, tables_dir)
     fields = export_jobs.declared(spark, tables_dir)
     staging_path = os.path.join(out_dir, "staging")
     clean_path = os.path.join(out_dir, "clean")
-    stage_files(lines, fields, staging_path)
     for day in arrival_days(lines):
-        rebuild_days(spark, fields, day, staging_path, clean_path, through=day)
+        run_day(lines, fields, day, staging_path, clean_path)
     return clean_path
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.columns import CLEAN_COLUMNS, CONSTANT_COLUMNS
@@ -47,36 +46,50 @@ def clean_export_records_of(records: DataFrame) -> DataFrame:
 
 def write_export_load(
     spark: SparkSession, tables_dir: str, out_dir: str, conformance: bool = False
-) -> tuple[str, str]:
-    """Parse the export files once and write the typed records and the
-    quarantined lines as two tables under ``out_dir`` (and, with
-    ``conformance``, the schema conformance report from the same parse)."""
+) -> DataFrame:
+    """Parse the export files once and return their typed records.
+
+    The parsed data lines are written to ``out_dir/parsed_lines``, one
+    partition for the valid and one for the rejected ones. The records are
+    read from the first; the second, a small share of all lines, is also
+    written as ``out_dir/export_quarantine``. With ``conformance``, the types
+    of all values are observed during the same write, and the schema
+    conformance report and its overall status are written as well.
+    """
     fields = declared(spark, tables_dir)
-    parsed = exports.parse_lines(read_export_lines(spark, tables_dir), fields)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    records_path = os.path.join(out_dir, "records")
-    quarantine_path = os.path.join(out_dir, "export_quarantine")
-    outputs = [
-        (exports.records(parsed, fields), records_path),
-        (exports.rejects(parsed), quarantine_path),
-    ]
+    names = [n for n, _ in fields]
+    lines = read_export_lines(spark, tables_dir)
+    parsed = exports.parse_lines(lines, fields)
+    observed = Observation()
     if conformance:
-        report = inference.conformance_of_parsed(parsed, read_declared_fields(spark, tables_dir), fields)
+        is_data = F.col("kind").isin(exports.VALID, exports.REJECTED)
+        full = is_data & (F.col("n_fields") == F.lit(len(fields)))
+        parsed = parsed.select("*", *inference.type_codes(names, full))
+        parsed = parsed.observe(observed, *inference.code_ranges(names))
+    is_rejected = F.col("kind") == exports.REJECTED
+    data = parsed.filter(F.col("kind").isin(exports.VALID, exports.REJECTED)).select(
+        "file_name", "line_no", *names, "arrived_at",
+        F.when(is_rejected, F.col("line")).alias("line"), "reason", "column_name", "kind",
+    )
+    path = os.path.join(out_dir, "parsed_lines")
+    data.write.mode("overwrite").partitionBy("kind").parquet(path)
+    written = spark.read.schema(data.schema).parquet(path)
+
+    outputs = [(exports.rejects(written), os.path.join(out_dir, "export_quarantine"))]
+    if conformance:
+        ranges = spark.range(1).select(*[F.lit(v).cast("int").alias(k) for k, v in observed.get.items()])
+        types = inference.types_of_ranges(ranges, names)
+        report = inference.conformance_of_types(types, lines, read_declared_fields(spark, tables_dir), fields)
         outputs.append((report, os.path.join(out_dir, "schema_conformance")))
-    try:
-        # The writes share the persisted parse; a partition is computed once
-        # and the other jobs wait for its cached copy.
-        write_tables(outputs)
-    finally:
-        parsed.unpersist()
-    return records_path, quarantine_path
+        outputs.append((inference.conformance_status(report), os.path.join(out_dir, "conformance_status")))
+    write_tables(outputs)
+    return exports.records(written, fields)
 
 
 def export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records of the well-formed export lines, written as a table next
     to the quarantine of rejected lines, and read back."""
-    records_path, _ = write_export_load(spark, tables_dir, new_run_dir(spark, "export_load"))
-    return spark.read.parquet(records_path).drop("arrived_at")
+    return write_export_load(spark, tables_dir, new_run_dir(spark, "export_load")).drop("arrived_at")
 
 
 def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +101,9 @@ def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date text of every full-width export data line and its calendar
     day under the fixed pattern ``yyyy-MM-dd HH:mm:ss`` (NULL otherwise)."""
-    full = exports.full_lines(parsed_lines(spark, tables_dir))
+    fields = declared(spark, tables_dir)
+    data = exports.data_lines(read_export_lines(spark, tables_dir), [f for f in fields if f[0] == "date"])
+    full = data.filter(F.col("n_fields") == F.lit(len(fields)))
     return full.select(
         "file_name",
         "line_no",

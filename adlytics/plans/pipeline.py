@@ -3,9 +3,9 @@
 Steps, each writing its result under one output folder:
 
 1. (from export files) parse the files by the declared schema; write the
-   typed records, the quarantine of rejected lines and the schema
-   conformance report (a report, not a stop: rejected lines are already
-   quarantined), all from one persisted parse;
+   typed records, the quarantine of rejected lines, and the schema
+   conformance report with its overall status (a report, not a stop: rejected
+   lines are already quarantined), all from one written parse;
 2. preview and profile the raw records: a repeatable preview, summary
    statistics and exact distinct counts;
 3. clean the records and write the clean table; profile it again;
@@ -71,9 +71,8 @@ def report_records(records: DataFrame, out_dir: str) -> str:
 def run_report(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Run the reporting job on the export files in ``tables_dir``, writing
     every output under ``out_dir``. Returns the folder of chart series."""
-    records_path, _ = exports.write_export_load(spark, tables_dir, out_dir, conformance=True)
-    records = spark.read.parquet(records_path).drop("file_name", "line_no", "arrived_at")
-    return report_records(records, out_dir)
+    records = exports.write_export_load(spark, tables_dir, out_dir, conformance=True)
+    return report_records(records.drop("file_name", "line_no", "arrived_at"), out_dir)
 
 
 def ad_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,6 +108,24 @@ def file_headers(texts: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFra
     )
 
 
+def data_lines(lines: DataFrame, fields: Sequence[tuple[str, str]] = DECLARED_FIELDS) -> DataFrame:
+    """The data lines (not blank, not a header), without a check of any value.
+
+    Returns the input columns plus ``n_fields`` and a ``_raw_<name>`` text for
+    each of ``fields``, NULL where the line or its file's header lacks it. The
+    types of ``fields`` play no part, so pass only those that are needed.
+    """
+    texts = line_text(lines)
+    joined = texts.join(file_headers(texts, fields), "file_name", "left")
+    skipped = (F.col("line_no") == 1) | (F.col("text") == F.col("header")) | (F.col("text") == F.lit(""))
+    data = joined.filter(~F.coalesce(skipped, F.lit(False))).withColumn("_parts", F.split("text", ",", -1))
+    return data.select(
+        *lines.columns,
+        F.size("_parts").alias("n_fields"),
+        *[F.get("_parts", F.col(_pos(n)) - 1).alias(f"_raw_{n}") for n, _ in fields],
+    )
+
+
 def parse_lines(
     lines: DataFrame, fields: Sequence[tuple[str, str]] = DECLARED_FIELDS
 ) -> DataFrame:
@@ -209,10 +227,3 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("kind") == REJECTED).select(
         "file_name", "line_no", "line", "reason", "column_name"
     )
-
-
-def full_lines(parsed: DataFrame, n: int = len(DECLARED_FIELDS)) -> DataFrame:
-    """Data lines (not blank, not a header) with exactly ``n`` fields, valid or not."""
-    return parsed.filter(
-        F.col("kind").isin(VALID, REJECTED) & (F.col("n_fields") == F.lit(n))
-    )

@@ -44,15 +44,25 @@ def value_type_code(text: Column) -> Column:
     )
 
 
-def inferred_types(full_lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per name: ``(name, inferred_type)`` over the non-empty
-    ``_raw_<name>`` values of ``full_lines``: the narrowest numeric type all
-    values fit, else ``timestamp`` if all are timestamps, else ``string``
-    (also for a column without values)."""
-    codes = full_lines.select(*[value_type_code(F.col(f"_raw_{n}")).alias(f"_c_{n}") for n in names])
+def type_codes(names: Sequence[str], counted: Column | None = None) -> list[Column]:
+    """The type code of each ``_raw_<name>``, NULL on lines that are not ``counted``."""
+    codes = {n: value_type_code(F.col(f"_raw_{n}")) for n in names}
+    return [(c if counted is None else F.when(counted, c)).alias(f"_code_{n}") for n, c in codes.items()]
+
+
+def code_ranges(names: Sequence[str]) -> list[Column]:
+    """Aggregates for the lowest and the highest type code of each name."""
+    return [f(f"_code_{n}").alias(f"{end}_{n}") for n in names for f, end in ((F.min, "lo"), (F.max, "hi"))]
+
+
+def types_of_ranges(ranges: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per name: ``(name, inferred_type)`` from the one row of
+    :func:`code_ranges`: the narrowest numeric type all values fit, else
+    ``timestamp`` if all are timestamps, else ``string`` (also for a column
+    without values)."""
     structs = []
     for n in names:
-        lo, hi = F.min(f"_c_{n}"), F.max(f"_c_{n}")
+        lo, hi = F.col(f"lo_{n}"), F.col(f"hi_{n}")
         inferred = F.when(hi.isNull(), F.lit("string"))
         for code, type_name in enumerate(_NUMERIC):
             inferred = inferred.when(hi == code, F.lit(type_name))
@@ -60,13 +70,20 @@ def inferred_types(full_lines: DataFrame, names: Sequence[str]) -> DataFrame:
         structs.append(
             F.struct(F.lit(n).alias("name"), inferred.otherwise(F.lit("string")).alias("inferred_type"))
         )
-    return codes.agg(F.array(*structs).alias("_t")).select(F.inline("_t"))
+    return ranges.select(F.inline(F.array(*structs)))
+
 
+def inferred_types(data: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``(name, inferred_type)`` over the non-empty values of the data lines
+    that have as many fields as there are ``names``."""
+    full = data.filter(F.col("n_fields") == F.lit(len(names)))
+    return types_of_ranges(full.select(*type_codes(names)).agg(*code_ranges(names)), names)
 
-def misordered_files(texts: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
+
+def misordered_files(lines: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per declared name: the number of files whose header puts it at
-    another position than declared."""
-    headers = exports.file_headers(texts, fields)
+    another position than declared. Reads only the first line of each file."""
+    headers = exports.file_headers(exports.line_text(lines), fields)
     structs = [
         F.struct(
             F.lit(n).alias("name"),
@@ -87,17 +104,15 @@ def schema_conformance(
 
     ``declared`` is the schema table ``(position, name, type, nullable)``.
     """
-    return conformance_of_parsed(exports.parse_lines(lines, fields), declared, fields)
+    types = inferred_types(exports.data_lines(lines, fields), [n for n, _ in fields])
+    return conformance_of_types(types, lines, declared, fields)
 
 
-def conformance_of_parsed(
-    parsed: DataFrame, declared: DataFrame, fields: Sequence[tuple[str, str]]
+def conformance_of_types(
+    inferred: DataFrame, lines: DataFrame, declared: DataFrame, fields: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """:func:`schema_conformance` from lines already parsed by
-    :func:`adlytics.sources.exports.parse_lines`."""
-    names = [n for n, _ in fields]
-    inferred = inferred_types(exports.full_lines(parsed, len(fields)), names)
-    misordered = misordered_files(parsed.select("file_name", "line_no", "text"), fields)
+    """:func:`schema_conformance` from types already inferred from ``lines``."""
+    misordered = misordered_files(lines, fields)
     return (
         declared.select("position", "name", F.col("type").alias("declared_type"))
         .join(inferred, "name", "left")
@@ -113,6 +128,16 @@ def conformance_of_parsed(
     )
 
 
+def conformance_status(conformance: DataFrame) -> DataFrame:
+    """One row: whether every field has its declared type (``conforms``), and
+    the names of those that do not (``failed_fields``, in file order)."""
+    failed = F.when(~F.coalesce("type_matches", F.lit(False)), F.struct("position", "name"))
+    names = F.transform(F.sort_array(F.collect_list(failed)), lambda f: f["name"])
+    return conformance.agg(names.alias("failed_fields")).select(
+        (F.size("failed_fields") == 0).alias("conforms"), "failed_fields"
+    )
+
+
 class SchemaMismatch(ValueError):
     """The data does not conform to the declared schema."""
 
@@ -134,10 +159,9 @@ def read_inferred(lines: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFr
 
     Two passes, like a CSV reader with inference: one to infer, one to read.
     """
-    parsed = exports.parse_lines(lines, fields)
+    data = exports.data_lines(lines, fields)
     names = [n for n, _ in fields]
-    data = parsed.filter(F.col("kind").isin(exports.VALID, exports.REJECTED))
-    rows = inferred_types(exports.full_lines(parsed, len(fields)), names).collect()
+    rows = inferred_types(data, names).collect()
     types = {r["name"]: r["inferred_type"] for r in rows}
     return data.select(
         "file_name",

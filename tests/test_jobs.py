@@ -4,8 +4,11 @@ reruns change nothing, and every required output is written."""
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from adlytics.columns import CLEAN_COLUMNS
 from adlytics.plans import day_overwrite, delivery, exports, pipeline, series
+from adlytics.sources import exports as export_lines
 from adlytics.sources.tables import read_export_lines
 
 
@@ -17,9 +20,15 @@ def test_report_run_writes_every_output(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     out = tempfile.mkdtemp(prefix="report-run-")
     series_dir = pipeline.run_report(spark, tables_dir, out)
-    for name in ["records", "export_quarantine", "schema_conformance", "preview_rows", "summary_raw",
+    for name in ["parsed_lines", "export_quarantine", "schema_conformance", "conformance_status", "preview_rows", "summary_raw",
                  "distinct_counts", "clean", "summary_clean", "grouped_reports", "time_series_report"]:
         assert os.path.isdir(os.path.join(out, name)), name
+    written = {n: spark.read.parquet(os.path.join(out, n)) for n in ("export_quarantine", "schema_conformance")}
+    assert _bag(written["export_quarantine"]) == _bag(exports.export_quarantine(spark, tables_dir))
+    assert _bag(written["schema_conformance"]) == _bag(exports.schema_conformance(spark, tables_dir))
+    failed = [r["name"] for r in written["schema_conformance"].orderBy("position").collect() if not r["type_matches"]]
+    status = spark.read.parquet(os.path.join(out, "conformance_status")).collect()
+    assert [(r["conforms"], r["failed_fields"]) for r in status] == [(not failed, failed)]
     got = series.read_series(spark, series_dir)
     clean = exports.clean_export_records_of(exports.export_records(spark, tables_dir))
     expected = None
@@ -97,22 +106,36 @@ def test_report_pipeline_on_typed_records(spark, data_root):
     assert _bag(got) == _bag(expected)
 
 
-def test_history_replay_is_as_of_each_run(spark, data_root):
-    from pyspark.sql import functions as F
-
+def test_each_run_uses_only_files_arrived_by_then(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     out = tempfile.mkdtemp(prefix="replay-")
     lines = read_export_lines(spark, tables_dir)
     fields = exports.declared(spark, tables_dir)
     staging, clean = os.path.join(out, "staging"), os.path.join(out, "clean")
-    day_overwrite.stage_files(lines, fields, staging)
+    days = day_overwrite.arrival_days(lines)[:6]
+    for d in days:
+        day_overwrite.run_day(lines, fields, d, staging, clean)
+    staged = {p.split("=")[1] for _, folders, _ in os.walk(staging) for p in folders if p.startswith("arrival_day=")}
+    assert staged <= {str(d) for d in days}
+    arrived = exports.export_records(spark, tables_dir).filter(F.to_date("arrived_at") <= F.lit(days[-1]))
+    assert _bag(day_overwrite.read_clean_table(spark, clean)) == _bag(exports.clean_export_records_of(arrived))
+    # Each day's rows are brought together before the write.
+    for table in (staging, clean):
+        for folder, _, files in os.walk(table):
+            assert sum(f.endswith(".parquet") for f in files) <= 1, folder
+
+
+def test_files_without_arrival_time_are_loaded(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="unknown-")
+    lines = read_export_lines(spark, tables_dir)
+    names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").limit(2).collect()]
+    known = F.when(F.col("file_name") != names[0], F.col("arrived_at"))
+    lines = lines.filter(F.col("file_name").isin(names)).withColumn("arrived_at", known)
+    fields = exports.declared(spark, tables_dir)
     days = day_overwrite.arrival_days(lines)
-    k = len(days) // 2
-    touched = []
-    for d in days[: k + 1]:
-        touched = day_overwrite.rebuild_days(spark, fields, d, staging, clean, through=d)
-    wanted = [d for d in touched if d is not None]
-    table = day_overwrite.read_clean_table(spark, clean).filter(F.col("date").isin(wanted))
-    arrived = exports.export_records(spark, tables_dir).filter(F.to_date("arrived_at") <= F.lit(days[k]))
-    expected = exports.clean_export_records_of(arrived).filter(F.col("date").isin(wanted))
-    assert wanted and _bag(table) == _bag(expected)
+    assert days[0] is None and len(days) == 2
+    for d in days:
+        day_overwrite.run_day(lines, fields, d, os.path.join(out, "staging"), os.path.join(out, "clean"))
+    expected = exports.clean_export_records_of(export_lines.records(export_lines.parse_lines(lines, fields), fields))
+    assert _bag(day_overwrite.read_clean_table(spark, os.path.join(out, "clean"))) == _bag(expected)
