@@ -7,9 +7,10 @@ gathered into one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlytics.columns import CLEAN_COLUMNS
 from adlytics.sources import exports
 
 
@@ -102,3 +103,51 @@ def late_rows_by_day(records: DataFrame, late_after_hours: float = 24.0) -> Data
             F.max("_delay").alias("max_delay_hours"),
         )
     )
+
+
+def late_file_revisions(records: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """How late files changed the totals of each event day.
+
+    One row per event day and arrival day with at least one record later than
+    ``late_after_hours`` after the event day ended: ``late_records`` (repeats
+    included), ``new_records`` (distinct clean records not seen before), the
+    impressions and revenue these add, and the totals before them. A record
+    counts from its first arrival. NULL dates are left out; a record without an
+    arrival time counts as on time.
+    """
+    record = ["event_day", *[c for c in CLEAN_COLUMNS if c != "date"]]
+    # NULL for records that came on time, which are before any late ones.
+    late_day = F.when(delay_hours() > F.lit(late_after_hours), F.to_date("arrived_at"))
+    arrivals = (
+        records.filter(F.col("date").isNotNull())
+        .withColumns({"event_day": F.to_date("date"), "arrival_day": late_day})
+        .groupBy(*record, "arrival_day")
+        .agg(F.count(F.lit(1)).alias("_records"))
+    )
+    order = Window.partitionBy(*record).orderBy(F.col("arrival_day").asc_nulls_first())
+    is_new = F.col("_order") == 1
+    days = (
+        arrivals.withColumn("_order", F.row_number().over(order))
+        .groupBy("event_day", "arrival_day")
+        .agg(
+            F.sum("_records").alias("late_records"),
+            F.count_if(is_new).alias("new_records"),
+            F.coalesce(F.sum(F.when(is_new, F.col("total_impressions"))), F.lit(0)).alias("impressions_change"),
+            F.coalesce(F.sum(F.when(is_new, F.col("total_revenue"))), F.lit(0.0)).alias("revenue_change"),
+        )
+    )
+    earlier = (
+        Window.partitionBy("event_day")
+        .orderBy(F.col("arrival_day").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return days.select(
+        "event_day",
+        "arrival_day",
+        "late_records",
+        "new_records",
+        F.coalesce(F.sum("impressions_change").over(earlier), F.lit(0)).alias("impressions_before"),
+        "impressions_change",
+        F.coalesce(F.sum("revenue_change").over(earlier), F.lit(0.0)).alias("revenue_before"),
+        "revenue_change",
+    ).filter(F.col("arrival_day").isNotNull())

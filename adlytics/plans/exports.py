@@ -138,6 +138,12 @@ def late_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.late_rows_by_day(export_records(spark, tables_dir))
 
 
+def late_file_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day, how its impressions and revenue changed with each arrival
+    day's late files."""
+    return files.late_file_revisions(export_records(spark, tables_dir))
+
+
 # Files whose whole text, lines in order, equals another file's text; the
 # earliest arrival (then the smaller name) is the original.
 DUPLICATE_EXPORT_FILES_SQL = """

@@ -127,6 +127,29 @@ CLEAN_EXPORT_RECORDS_SQL = _RECORDS_WITH_ARRIVAL + "SELECT DISTINCT " + ", ".joi
 
 _CLEAN_SELECT = ", ".join("CAST(date AS DATE) AS date" if c == "date" else c for c in CLEAN_COLUMNS)
 
+# Per event day and arrival day of late records: the totals of the distinct
+# records that had arrived before, and what the late ones added.
+LATE_FILE_REVISIONS_SQL = _RECORDS_WITH_ARRIVAL.rstrip() + f""", clean AS (
+  SELECT {_CLEAN_SELECT}, arrived_at FROM records WHERE date IS NOT NULL
+), firsts AS (
+  SELECT * EXCLUDE (arrived_at), min(arrived_at) AS first_at FROM clean GROUP BY ALL
+), late_days AS (
+  SELECT date AS event_day, CAST(arrived_at AS DATE) AS arrival_day, count(*) AS late_records
+  FROM clean WHERE arrived_at > CAST(date + 2 AS TIMESTAMP) GROUP BY ALL
+), joined AS (
+  SELECT d.*, f.total_impressions AS i, f.total_revenue AS r,
+         first_at > CAST(event_day + 2 AS TIMESTAMP) AND CAST(first_at AS DATE) = arrival_day AS is_new,
+         first_at <= CAST(event_day + 2 AS TIMESTAMP) OR CAST(first_at AS DATE) < arrival_day AS is_before
+  FROM late_days d JOIN firsts f ON f.date = d.event_day
+)
+SELECT event_day, arrival_day, late_records, count(*) FILTER (WHERE is_new) AS new_records,
+       CAST(coalesce(sum(i) FILTER (WHERE is_before), 0) AS BIGINT) AS impressions_before,
+       CAST(coalesce(sum(i) FILTER (WHERE is_new), 0) AS BIGINT) AS impressions_change,
+       coalesce(sum(r) FILTER (WHERE is_before), 0) AS revenue_before,
+       coalesce(sum(r) FILTER (WHERE is_new), 0) AS revenue_change
+FROM joined GROUP BY event_day, arrival_day, late_records
+"""
+
 # Daily totals of the distinct clean export records (NULL dates left out).
 DAILY_TOTALS_SQL = _RECORDS_WITH_ARRIVAL + f"""
 SELECT date, CAST(sum(total_impressions) AS BIGINT) AS daily_impressions,

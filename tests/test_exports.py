@@ -238,6 +238,7 @@ def test_hand_built_faults(spark):
         (jobs.export_quarantine, exports_sql.EXPORT_QUARANTINE_SQL),
         (jobs.normalize_date_text, exports_sql.NORMALIZE_DATE_TEXT_SQL),
         (jobs.late_rows_by_day, exports_sql.LATE_ROWS_BY_DAY_SQL),
+        (jobs.late_file_revisions, exports_sql.LATE_FILE_REVISIONS_SQL),
         (jobs.clean_export_records, exports_sql.CLEAN_EXPORT_RECORDS_SQL),
         (jobs.export_file_audit, exports_sql.EXPORT_FILE_AUDIT_SQL),
         (jobs.schema_conformance, exports_sql.SCHEMA_CONFORMANCE_SQL),
@@ -247,6 +248,7 @@ def test_hand_built_faults(spark):
         "export_quarantine",
         "normalize_date_text",
         "late_rows_by_day",
+        "late_file_revisions",
         "clean_export_records",
         "export_file_audit",
         "schema_conformance",
@@ -265,3 +267,20 @@ def test_csv_scan_inferred(spark, folder):
     spark_names = {"integer": "int", "bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
     for name, data_type in df.dtypes[2:]:
         assert data_type == spark_names[inferred[name]], name
+
+
+def test_late_files_change_a_days_totals_once(spark):
+    day = dt.datetime(2025, 4, 2, 10)
+    on_time, late, later = dt.datetime(2025, 4, 4), dt.datetime(2025, 4, 4, 0, 0, 1), dt.datetime(2025, 4, 6, 1)
+    rows = [(day, 1, 10, 1.0, on_time), (day, 1, 10, 1.0, late), (day, 2, 5, None, late), (day, 2, 5, None, later),
+            (day, 3, None, 0.5, later), (day, 3, None, 0.5, later), (None, 4, 7, 7.0, later)]
+    records = spark.createDataFrame(
+        rows, "date timestamp_ntz, site_id int, total_impressions int, total_revenue double, arrived_at timestamp_ntz"
+    )
+    others = [c for c in CLEAN_COLUMNS if c not in records.columns]
+    got = files.late_file_revisions(records.select("*", *[F.lit(None).cast("int").alias(c) for c in others]))
+    event = day.date()
+    assert sorted(map(tuple, got.collect())) == [
+        (event, late.date(), 2, 1, 10, 5, 1.0, 0.0),
+        (event, later.date(), 3, 1, 15, 0, 1.0, 0.5),
+    ]
