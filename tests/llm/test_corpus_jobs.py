@@ -124,7 +124,7 @@ def test_languages(spark, folder, texts):
     assert len(rows) == len(texts)
     judged = [r.lang_pred == langs[r.doc_id] for r in rows if r.held_out and langs[r.doc_id] and re.search(r"[^\W\d_]", texts[r.doc_id])]
     assert np.mean(judged) > 0.97
-    assert all(r.lang_pred == "und" for r in rows if not re.search(r"[^\W\d_]", texts[r.doc_id]))
+    assert all(r.lang_pred == "und" for r in rows if not any(map(str.isalpha, texts[r.doc_id])))
 
 
 def test_toxicity(spark, folder):

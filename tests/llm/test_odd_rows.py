@@ -134,3 +134,8 @@ def test_conversations_with_odd_turns(spark):
     assert "".join(found[1, t].rendered for t in range(3)) == "<|user|>\nhi\nthere<|assistant|>\n"
     assert found[None, 0].rendered == "<|user|>\n<|assistant|>\nx"
     assert chat.repair_conversations(turns.limit(0)).collect() == []
+
+
+def test_numbers_are_no_letters():
+    assert language.languages("½ ² 12 _", PROFILES[1]) is None
+    assert language.languages("½ é", PROFILES[1]) is not None
