@@ -6,23 +6,20 @@
   batch replayed after a failure replaces its own output; the checkpoint
   remembers which source files were processed, so a restart resumes where
   it stopped and every file is processed once.
-* :func:`start_dedup` streams the typed records through a stateful
-  ``dropDuplicates`` on the clean columns into a file sink: each distinct
-  clean record is appended once, whichever copy came first. The seen
-  records live in the checkpointed state store.
-* :func:`start_daily_totals` keeps daily impressions and revenue of the
-  distinct records up to date (update mode; state is one row per day) by
-  overwriting only the day partitions a batch changed.
+* :func:`start_dedup` appends each distinct clean record once, whichever
+  copy came first, to a table partitioned by day. A batch is compared only
+  with the days it touches.
+* :func:`start_daily_totals` also keeps daily impressions and revenue, by
+  summing the touched days of that table anew.
 * :func:`start_watermarked_totals` closes each day a fixed number of hours
   after it ends: a record arriving later is counted as dropped instead of
   entering the totals, and a day's totals are emitted to a closed-days
   table once the arrivals have passed its closing time.
 
 Input files must each hold whole export files (all lines of a file arrive
-together), which is how export files are delivered. Deduplication keeps
-every distinct record it has seen in the state store, so on a cluster run
-these jobs with the RocksDB state store provider, which keeps state on
-local disk and checkpoints it incrementally.
+together), which is how export files are delivered. The tables themselves
+are the memory of what has been seen, so the jobs keep no streaming state
+that grows with the records.
 """
 
 from __future__ import annotations
@@ -123,60 +120,89 @@ def clean_columns(records: DataFrame, *keep: str) -> DataFrame:
     return records.select(*[clean.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS], *keep)
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table a stream writes, or no rows if the stream has written nothing yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _on_days(table: DataFrame, days: list) -> DataFrame:
+    """The rows of ``days``, of which one may be None; prunes day partitions."""
+    day = F.col("date")
+    return table.filter(day.isin([d for d in days if d is not None]) | (day.isNull() & F.lit(None in days)))
+
+
+def _append_new(rows: DataFrame, batch_id: int, path: str) -> list:
+    """Append the distinct ``rows`` that the table at ``path`` lacks; returns
+    the days they are of.
+
+    The table has a partition per day and batch. Only the days of ``rows``
+    are read, without what this batch has written before, so a replayed
+    batch replaces its own rows.
+    """
+    days = [r[0] for r in rows.select("date").distinct().collect()]
+    if days:
+        schema = struct_type([*rows.dtypes, (BATCH, "bigint")])
+        seen = _on_days(_read_or_empty(rows.sparkSession, path, schema), days).filter(F.col(BATCH) != batch_id)
+        new = (
+            rows.withColumn("seen", F.lit(False))
+            .unionByName(seen.drop(BATCH).withColumn("seen", F.lit(True)))
+            .groupBy(*rows.columns)
+            .agg(F.max("seen").alias("seen"))
+            .filter(~F.col("seen"))
+            .drop("seen")
+        )
+        tagged = new.withColumn(BATCH, F.lit(batch_id).cast("long")).hint("rebalance", F.col("date"))
+        _overwrite_partitions(tagged, path, "date", BATCH)
+    return days
+
+
 def start_dedup(
     records: DataFrame, clean_path: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append each distinct clean record once to the table at ``clean_path``."""
-    distinct = clean_columns(records).dropDuplicates(list(CLEAN_COLUMNS))
-    writer = (
-        distinct.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", clean_path)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _append_new(clean_columns(batch), batch_id, clean_path)
+
+    writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     types = dict(DECLARED_FIELDS, date="date")
-    return spark.read.schema(struct_type([(c, types[c]) for c in CLEAN_COLUMNS])).parquet(clean_path)
+    schema = struct_type([(c, types[c]) for c in CLEAN_COLUMNS])
+    return _read_or_empty(spark, clean_path, schema).select(*CLEAN_COLUMNS)
 
 
-def _daily_sums(distinct: DataFrame, *extra: Column) -> DataFrame:
-    return distinct.groupBy("date").agg(
-        F.sum(IMPRESSIONS).alias("daily_impressions"), F.sum(REVENUE).alias("daily_revenue"), *extra
+def _update_totals(spark: SparkSession, clean_path: str, totals_path: str, days: list) -> None:
+    """Sum the given days of the clean table anew; records without a day have no total."""
+    changed = _on_days(read_clean(spark, clean_path), [d for d in days if d is not None])
+    totals = changed.groupBy("date").agg(
+        F.sum(IMPRESSIONS).alias("daily_impressions"), F.sum(REVENUE).alias("daily_revenue")
     )
+    _overwrite_partitions(totals, totals_path, "date")
 
 
 def start_daily_totals(
-    records: DataFrame, totals_path: str, checkpoint_dir: str, available_now: bool = True
+    records: DataFrame, clean_path: str, totals_path: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Daily impressions and revenue of the distinct clean records, kept up to
-    date in a table partitioned by day."""
-    distinct = clean_columns(records).dropDuplicates(list(CLEAN_COLUMNS))
-    totals = _daily_sums(distinct.filter(F.col("date").isNotNull()))
+    date in a table partitioned by day. The records go to ``clean_path`` as
+    with :func:`start_dedup`."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partitions(batch, totals_path, "date")
+        days = _append_new(clean_columns(batch), batch_id, clean_path)
+        _update_totals(batch.sparkSession, clean_path, totals_path, days)
 
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table a stream writes, or no rows if the stream has written nothing yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def read_daily_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     schema = "daily_impressions bigint, daily_revenue double, date date"
     return _read_or_empty(spark, totals_path, schema).select(
@@ -196,79 +222,59 @@ def start_watermarked_totals(
     checkpoint_dir: str,
     close_after_hours: int = 48,
     available_now: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Daily totals that close each day ``close_after_hours`` after it ends.
 
     A record is late when its file arrived after its day closed; it never
-    enters the totals and is counted in ``dropped_rows`` instead, repeats
-    included. Returns two queries:
-
-    * totals of the distinct on-time records, kept per day, which also
-      track the latest arrival seen and, each batch, emit the days whose
-      closing time that arrival has passed to the closed-days table (their
-      totals can no longer change);
-    * the count of late records per day (deduplicated by file and line, so
-      a replayed batch is not counted twice).
+    enters the totals and is counted as dropped instead, repeats included
+    (each file and line once). Under ``out_dir`` the job keeps the distinct
+    on-time records, the late lines, the totals per day, and the closed days.
+
+    The latest arrival of any record, also a late or repeated one, is the
+    clock. A day is emitted to the closed days when the clock passes its
+    closing time, and again if an on-time record of it is read only later.
     """
-    dated = records.filter(F.col("date").isNotNull())
-    day = F.to_date("date")
-    late = F.col("arrived_at") > closing_time(day, close_after_hours)
-    totals_path = os.path.join(out_dir, "totals")
-    closed_path = os.path.join(out_dir, "closed")
-    dropped_path = os.path.join(out_dir, "dropped")
-
-    on_time = (
-        clean_columns(dated.filter(~late), "arrived_at")
-        .dropDuplicates(list(CLEAN_COLUMNS))
+    on_time_path, late_path, totals_path, closed_path, clock_path = (
+        os.path.join(out_dir, t) for t in ("on_time", "late", "totals", "closed", "clock")
     )
-    # Every record moves the clock, also late and repeated ones: a group without a day carries it.
-    types = dict(on_time.dtypes)
-    clock = records.select(*[F.lit(None).cast(types[c]).alias(c) for c in CLEAN_COLUMNS], "arrived_at")
-    totals = _daily_sums(on_time.unionByName(clock), F.max("arrived_at").alias("seen_until"))
 
-    def write_totals(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _overwrite_partitions(batch.filter("date IS NOT NULL").drop("seen_until"), totals_path, "date")
-            seen = batch.agg(F.max("seen_until")).first()[0]
-        finally:
-            batch.unpersist()
-        if seen is None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        dated = batch.filter(F.col("date").isNotNull())
+        day = F.to_date("date")
+        late = F.col("arrived_at") > closing_time(day, close_after_hours)
+        days = _append_new(clean_columns(dated.filter(~late)), batch_id, on_time_path)
+        _update_totals(spark, on_time_path, totals_path, days)
+        _append_new(dated.filter(late).select(day.alias("date"), "file_name", "line_no"), batch_id, late_path)
+
+        # Text keeps times without a zone as they are on their way through Python.
+        clock = _read_or_empty(spark, clock_path, "seen_until timestamp_ntz")
+        before = clock.agg(F.max("seen_until").cast("string")).first()[0]
+        latest = batch.agg(F.max("arrived_at").alias("seen_until")).select(
+            F.greatest("seen_until", F.lit(before).cast("timestamp_ntz")).cast("string")
+        ).first()[0]
+        if latest is None:
             return
-        current = read_daily_totals(batch.sparkSession, totals_path)
-        closed = current.filter(closing_time(F.col("date"), close_after_hours) <= F.lit(seen))
+        closes = closing_time(F.col("date"), close_after_hours)
+        opened = F.lit(before is None) | (closes > F.lit(before).cast("timestamp_ntz"))
+        closed = read_daily_totals(spark, totals_path).filter(
+            (closes <= F.lit(latest).cast("timestamp_ntz")) & (opened | F.col("date").isin(days))
+        )
         _overwrite_partitions(closed, closed_path, "date")
+        # Moved last, so a batch that fails before emits its days when it is replayed.
+        if latest != before:
+            now = spark.range(1).select(F.lit(latest).cast("timestamp_ntz").alias("seen_until"))
+            _overwrite_partitions(now.withColumn("arrival_day", F.to_date("seen_until")), clock_path, "arrival_day")
 
-    q_totals = _trigger(
-        totals.writeStream.outputMode("update")
-        .foreachBatch(write_totals)
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "totals")),
-        available_now,
-    ).start()
-
-    too_late = (
-        dated.filter(late)
-        .dropDuplicates(["file_name", "line_no"])
-        .groupBy(day.alias("date"))
-        .agg(F.count(F.lit(1)).alias("dropped_rows"))
-    )
-
-    def write_dropped(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partitions(batch, dropped_path, "date")
-
-    q_dropped = _trigger(
-        too_late.writeStream.outputMode("update")
-        .foreachBatch(write_dropped)
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "dropped")),
-        available_now,
-    ).start()
-    return q_totals, q_dropped
+    writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now).start()
 
 
 def read_watermarked_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per-day totals of on-time records with the late records counted."""
     totals = read_daily_totals(spark, os.path.join(out_dir, "totals"))
-    dropped = _read_or_empty(spark, os.path.join(out_dir, "dropped"), "dropped_rows bigint, date date")
+    late = _read_or_empty(spark, os.path.join(out_dir, "late"), "date date, file_name string, line_no bigint")
+    dropped = late.groupBy("date").agg(F.count(F.lit(1)).alias("dropped_rows"))
     return totals.join(dropped, "date", "full").select(
         "date",
         "daily_impressions",

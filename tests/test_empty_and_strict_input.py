@@ -55,8 +55,7 @@ def test_late_and_repeated_records_close_days(spark, tmp_path):
         row = (*values.values(), f"f{day}-{arrived}", 2, dt.datetime(2025, 4, arrived))
         spark.createDataFrame([row], schema).write.mode("append").parquet(str(tmp_path / "in"))
         stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
-        for query in streams.start_watermarked_totals(stream, str(tmp_path / "out"), str(tmp_path / "ck")):
-            query.awaitTermination()
+        streams.start_watermarked_totals(stream, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
 
     land(1, 2, 0.0)
     land(1, 2, -0.0)

@@ -46,10 +46,19 @@ def test_streams_resume_and_match_batch(spark):
         lines = streams.read_line_stream(spark, source)
         streams.start_ingest(lines, bronze, os.path.join(ck, "ingest")).awaitTermination()
         records = streams.read_record_stream(spark, bronze)
-        streams.start_dedup(records, os.path.join(run, "clean"), os.path.join(ck, "dedup")).awaitTermination()
-        streams.start_daily_totals(records, os.path.join(run, "totals"), os.path.join(ck, "totals")).awaitTermination()
-        for q in streams.start_watermarked_totals(records, os.path.join(run, "wm"), os.path.join(ck, "wm")):
-            q.awaitTermination()
+        jobs = {
+            "dedup": lambda: streams.start_dedup(records, os.path.join(run, "clean"), os.path.join(ck, "dedup")),
+            "totals": lambda: streams.start_daily_totals(
+                records, os.path.join(run, "totals_clean"), os.path.join(run, "totals"), os.path.join(ck, "totals")
+            ),
+            "wm": lambda: streams.start_watermarked_totals(records, os.path.join(run, "wm"), os.path.join(ck, "wm")),
+        }
+        for name, start in jobs.items():
+            start().awaitTermination()
+            # Without its commit the batch is replayed, as after a failure at its end.
+            for commit in (str(i), f".{i}.crc"):
+                os.remove(os.path.join(ck, name, "commits", commit))
+            start().awaitTermination()
 
     parsed = exports.parse_lines(all_lines)
     expected_records = exports.records(parsed).drop("arrived_at")
