@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from adlytics.llm import runs
 
 BLANKS = " \t\n\x0b\x0c\r"
+#: Common lines found without a shuffle, at most.
+FREQUENT = 2000
 
 
 def lower_ascii(text):
@@ -33,8 +35,10 @@ def drop_common_lines(
 
     Lines are exploded and reduced to a 128-bit hash of their key, so the
     counting shuffles a few bytes per line and never text. A line counts once
-    per document id, however often it stands there. The surviving lines are
-    put together again in their order, joined by newlines.
+    per document id, however often it stands there. The places of the most
+    frequent common lines are found by a broadcast of their hashes, so no line
+    crowds one task. The surviving lines are put together again in their order,
+    joined by newlines.
 
     Keys shorter than `min_length` characters are never dropped. A null or
     empty text is one empty line and comes back as an empty text. Rows with a
@@ -56,11 +60,21 @@ def drop_common_lines(
         .where(F.char_length("key") >= min_length)
         .select("id", "version", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     )
-    common = (
-        lines.select("h1", "h2", "id").distinct().groupBy("h1", "h2").count().where(F.col("count") >= min_documents)
+    common = runs.stored(
+        lines.groupBy("h1", "h2", "id")
+        .agg(F.count("*").alias("places"))
+        .groupBy("h1", "h2")
+        .agg(F.count("*").alias("documents"), F.sum("places").alias("places"))
+        .where(F.col("documents") >= min_documents)
     )
+    # Each holds more than its part of all lines, so there are fewer than FREQUENT of them.
+    is_frequent = F.col("places") > lines.count() / FREQUENT
+    frequent = F.broadcast(common.where(is_frequent).select("h1", "h2"))
+    others = common.where(~is_frequent).select("h1", "h2")
+    keys = ["h1", "h2"]
     dropped = (
-        lines.join(common.select("h1", "h2"), ["h1", "h2"], "left_semi")
+        lines.join(frequent, keys, "left_semi")
+        .unionByName(lines.join(frequent, keys, "left_anti").join(others, keys, "left_semi"))
         .groupBy("id", "version")
         .agg(F.collect_set("pos").alias("dropped"))
         .select(F.col("id").alias("d_id"), F.col("version").alias("d_version"), "dropped")
