@@ -1,6 +1,6 @@
 """Toxicity of documents, also where insults are spelled to escape a word list.
 
-Words with digits, symbols, separators or repeated letters inside are read as a
+Words with digits, symbols, separators or repeated letters anywhere are read as a
 noisy copy of a plain word. A character language model, counted over the whole
 corpus, picks the likeliest plain spelling. Documents are scored by a boosted
 list of word beginnings and words.
@@ -8,6 +8,8 @@ list of word beginnings and words.
 
 from __future__ import annotations
 
+import functools
+import heapq
 import re
 import zlib
 from collections.abc import Iterator
@@ -30,11 +32,11 @@ SEPARATORS = ".-_*~'"
 #: Cost of reading a character as a letter, of dropping a separator, and of dropping a repeated letter.
 DISGUISED, SEPARATED, REPEATED = 1.0, 0.5, 0.5
 CLASSES = 64
-#: Longest words that are restored; longer ones are keys, addresses or data.
-LONGEST = 40
 FEATURES = 1 << 20
 SPACED = re.compile(r"(?<!\S)\S(?:[ .\-_*]\S){2,}(?!\S)")
-NOISY = re.compile(r"[^\W\d_].*[\W\d_].*[^\W\d_]|[\W\d_][^\W\d_].*[^\W\d_]|(.)\1\1")
+NOISY = re.compile(r"[\W\d_]|(.)\1")
+#: More than three of one character in a row say no more than three do.
+STRETCHED = re.compile(r"(.)\1{3,}", re.DOTALL)
 EDGES = "\"'.,;:?()[]{}<>«»“”„¿¡"
 
 
@@ -76,42 +78,70 @@ def letter_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log((counts + 0.1) / (counts + 0.1).sum(axis=2, keepdims=True))
 
 
-def restored(word: str, costs: np.ndarray) -> str:
-    """The likeliest plain spelling of a word in lower case: the cheapest path through its possible letters."""
-    states = {(0, 0, ""): (0.0, "")}
-    for char in word:
-        options = [(char, 0.0)] if char.isalpha() else [(c, DISGUISED) for c in DISGUISES.get(char, "")]
-        if char in SEPARATORS or not options:
-            options.append(("", SEPARATED))
-        found: dict[tuple[int, int, str], tuple[float, str]] = {}
-        for (a, b, last), (cost, text) in states.items():
-            again = [("", REPEATED)] if last and any(letter == last for letter, _ in options) else []
-            for letter, extra in options + again:
+@functools.cache
+def readings(char: str) -> list[tuple[str, int, float]]:
+    """(letter, its class, cost) of all that a character may stand for; no letter if it may stand for nothing."""
+    letters = {char: 0.0} if char.isalpha() else dict.fromkeys(DISGUISES.get(char, ""), DISGUISED)
+    found = [(letter, int(letter_class(ord(letter))), cost) for letter, cost in letters.items()]
+    return found + [("", 0, SEPARATED)] * (char in SEPARATORS or not found)
+
+
+def restored(word: str, costs: np.ndarray | list, repeats: bool = True) -> str:
+    """The likeliest plain spelling of a word in lower case: the cheapest path through its possible letters.
+
+    With `repeats`, a letter may be a repetition of the one before it and stand for nothing.
+    """
+    word = STRETCHED.sub(r"\1\1\1", word)
+    # A state is how many characters are read, the classes of the last two letters, and the last letter.
+    state = (0, 0, 0, "")
+    reached, before, waiting = {state: 0.0}, {}, [(0.0, state)]
+    while True:
+        cost, state = heapq.heappop(waiting)
+        at, a, b, last = state
+        if at > len(word):
+            break
+        if cost > reached[state]:
+            continue
+        follow, steps = costs[a][b], []
+        if at == len(word):
+            steps.append((cost + follow[0], (at + 1, b, 0, ""), ""))
+        else:
+            for letter, c, extra in readings(word[at]):
                 if letter:
-                    c = int(letter_class(ord(letter[0])))
-                    state, now = (b, c, letter), (cost + extra + costs[a, b, c], text + letter)
-                else:
-                    state, now = (a, b, last), (cost + extra, text)
-                if now < found.get(state, (np.inf, "")):
-                    found[state] = now
-        states = found
-    return min((cost + costs[a, b, 0], text) for (a, b, _), (cost, text) in states.items())[1]
+                    steps.append((cost + extra + follow[c], (at + 1, b, c, letter), letter))
+                if not letter or (repeats and letter == last):
+                    steps.append((cost + (REPEATED if letter else extra), (at + 1, a, b, last), ""))
+        for total, after, letter in steps:
+            if total < reached.get(after, np.inf):
+                reached[after], before[after] = total, (state, letter)
+                heapq.heappush(waiting, (total, after))
+    letters = []
+    while state in before:
+        state, letter = before[state]
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Reader:
     """Finds the features of texts, and remembers those of words."""
 
     def __init__(self, costs: np.ndarray, remembered: int = 300_000):
-        self.costs, self.remembered = costs, remembered
+        self.costs, self.remembered = costs.tolist(), remembered
         self.known: dict[str, tuple[int, ...]] = {}
 
     def word(self, word: str) -> tuple[int, ...]:
-        """Hashes of the word and of its first four, five and six letters, as it stands and restored."""
+        """Hashes of the word and of its first four, five and six letters, as it stands and restored.
+
+        A disguised word is restored with and without its repeated letters: two signs
+        may hide a double letter. Plain numbers are no disguise.
+        """
         if (found := self.known.get(word)) is None:
             plain = word.strip(EDGES)
             forms = {plain}
-            if len(plain) <= LONGEST and any(map(str.isalpha, plain)) and NOISY.search(plain.rstrip("!*")):
+            if NOISY.search(plain) and (any(map(str.isalpha, plain)) or not any(map(str.isdigit, plain))):
                 forms.add(restored(plain, self.costs))
+                if not plain.isalpha():
+                    forms.add(restored(plain, self.costs, repeats=False))
             parts = {p for f in forms if len(f) > 2 for p in (f + " ", f[:4], f[:5], f[:6])}
             found = tuple({zlib.crc32(p.encode("utf-8", "surrogatepass")) % FEATURES for p in parts})
             if len(self.known) >= self.remembered:

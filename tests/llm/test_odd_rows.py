@@ -86,6 +86,34 @@ def test_disguised_words_are_restored(spark):
     assert [toxicity.restored(w, costs) for w in ("1d10t", "l0oo$er", "st.u.p1d")] == ["idiot", "loser", "stupid"]
 
 
+@pytest.fixture(scope="module")
+def insult_scores(spark):
+    """Scores texts by a model that knows the insults `idiot`, `moron` and `ass`, in the letters of plain English."""
+    # Made up for the test: sentences with and without insults.
+    clean = ["you have such a good idea and this is it", "i do not know what you are as a man or a boy", "more on that in a moment", "do it as you did"]
+    rude = ["you are an idiot and you know it", "such a moron is not a man", "you ass do not do that"]
+    rows = [(i, text, int(text in rude)) for i, text in enumerate((clean + rude) * 30)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    costs = toxicity.letter_costs(toxicity.trigram_counts(examples))
+    model = {-1: -2.0}
+    for word in ("idiot", "moron", "ass"):
+        model |= dict.fromkeys(toxicity.Reader(costs).word(word), 2.0)
+
+    def scores(texts):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, costs, model).collect()}
+        return [found[i] for i in range(len(texts))]
+
+    return scores
+
+
+def test_every_disguise_scores_like_an_insult(insult_scores):
+    # Made up for the test: spellings that hide an insult, and harmless words that resemble them.
+    hidden = ["idi07", "a$$", "1d107", "moorroonn", "i" * 50 + "diot", "m" + "o" * 60 + "r0n", "idiot***", "@$$"]
+    assert min(insult_scores([f"you {word} there" for word in hidden])) > 0.5
+    assert max(insult_scores(["do it 455 times", "good idea!!!", "a book, too", "", None])) < 0.5
+
+
 def test_two_languages_are_both_found():
     english, french = "the house and the other thing with that ", "une maison avec les autres choses que nous "
     counts = np.full((language.BUCKETS, 2), 0.5)
