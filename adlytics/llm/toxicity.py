@@ -31,6 +31,8 @@ DISGUISES = {
 SEPARATORS = ".-_*~'"
 #: Cost of reading a character as a letter, of dropping a separator, and of dropping a repeated letter.
 DISGUISED, SEPARATED, REPEATED = 1.0, 0.5, 0.5
+#: Words among single letters have at most so many letters; each after the second lets a reading cost so much more than the cheapest.
+LETTERS, MARGIN = 24, 2.0
 CLASSES = 64
 FEATURES = 1 << 20
 SPACED = re.compile(r"(?<!\S)\S(?:[ .\-_*]\S){2,}(?!\S)")
@@ -87,7 +89,12 @@ def readings(char: str) -> list[tuple[str, int, float]]:
 
 
 def restored(word: str, costs: np.ndarray | list, repeats: bool = True) -> str:
-    """The likeliest plain spelling of a word in lower case: the cheapest path through its possible letters.
+    """The likeliest plain spelling of a word in lower case."""
+    return cheapest(word, costs, repeats)[1]
+
+
+def cheapest(word: str, costs: np.ndarray | list, repeats: bool = True) -> tuple[float, str]:
+    """The cheapest path through a word's possible letters: its cost and its letters.
 
     With `repeats`, a letter may be a repetition of the one before it and stand for nothing.
     """
@@ -119,7 +126,32 @@ def restored(word: str, costs: np.ndarray | list, repeats: bool = True) -> str:
     while state in before:
         state, letter = before[state]
         letters.append(letter)
-    return "".join(reversed(letters))
+    return cost, "".join(reversed(letters))
+
+
+def words_within(letters: str, costs: np.ndarray | list) -> set[str]:
+    """The words that letters without any word ends may be made of.
+
+    Every way to divide the letters costs what the language model says of its
+    words. Three letters in a row say little about where words end, so words of dearer
+    ways count too: the longer a word, the less likely it is there by chance, and the
+    more its way may cost.
+    """
+    size = len(letters)
+    found = []
+    reached, left = [0.0] + [np.inf] * size, [np.inf] * size + [0.0]
+    for start in range(size):
+        for end in range(start + 1, min(size, start + LETTERS) + 1):
+            cost, _ = cheapest(letters[start:end], costs)
+            reached[end] = min(reached[end], reached[start] + cost)
+            found.append((start, end, cost))
+    for start, end, cost in reversed(found):
+        left[start] = min(left[start], cost + left[end])
+    return {
+        letters[start:end]
+        for start, end, cost in found
+        if reached[start] + cost + left[end] <= left[0] + MARGIN * max(0, end - start - 2) + 1e-6
+    }
 
 
 class Reader:
@@ -150,10 +182,14 @@ class Reader:
         return found
 
     def text(self, text: str | None) -> set[int]:
-        """The features of all words of a text, and of letters with spaces between them read as one word."""
+        """The features of all words of a text, and of letters with spaces between them read as one word and as several."""
         text = (text or "").lower()
         words = set(text.split())
-        words.update(re.sub(r"[ .\-_*]", "", m[0]) for m in SPACED.finditer(text))
+        for match in SPACED.finditer(text):
+            letters = STRETCHED.sub(r"\1\1\1", match[0][::2])
+            words.add(letters)
+            if any(map(str.isalpha, letters)):
+                words |= words_within(letters, self.costs)
         return set().union(*map(self.word, words))
 
 

@@ -114,6 +114,13 @@ def test_every_disguise_scores_like_an_insult(insult_scores):
     assert max(insult_scores(["do it 455 times", "good idea!!!", "a book, too", "", None])) < 0.5
 
 
+def test_insults_among_spaced_letters_score_like_insults(insult_scores):
+    # Made up for the test: insults in single letters, joined by the words around them.
+    hidden = ["such a m o r o n", "y o u i d i o t", "y o u a r e a m 0 r 0 n", "w h a t a n i d i o t y o u a r e", "m.o.r.o.n"]
+    assert min(insult_scores(hidden)) > 0.5
+    assert max(insult_scores(["i h a v e i t", "a b c d e f", "1 2 3 4 5 5", "d o i t a s y o u d i d"])) < 0.5
+
+
 def test_two_languages_are_both_found():
     english, french = "the house and the other thing with that ", "une maison avec les autres choses que nous "
     counts = np.full((language.BUCKETS, 2), 0.5)
