@@ -5,7 +5,8 @@ alternates between assistant and user. Each turn can stay, take another role,
 join the turn before it, or have an empty turn put before it. Dynamic programming
 over the last role finds the cheapest repair.
 
-Conversations are worked on in blocks of turns. A block's costs from each role to
+Conversations are worked on in blocks of at most BLOCK turns, cut by their place in
+the sorted conversation and not by the numbers they carry. A block's costs from each role to
 each other make a small table, the tables of a conversation's blocks are put
 together in order, and then each block is repaired by itself. So no conversation
 needs to fit into one task, however many turns it has.
@@ -105,6 +106,47 @@ def rendered(role: int, action: str, inserted: int, text: str | None) -> str:
     return (f"<|{ROLES[inserted]}|>\n" if inserted else "") + start + (text or "")
 
 
+def placed(turns: DataFrame) -> DataFrame:
+    """`turns` with `place`, the number of each row in its conversation from 0, in order of `turn`, `role` and `text`.
+
+    All rows are sorted over all tasks, so a large conversation lies in several.
+    Rows are counted within each task's part; the first conversation of a part may
+    go on from the part before, and then so do its places.
+    """
+    columns = turns.columns
+    # The last key deals out equal rows, which would otherwise all go to one task.
+    ordered = turns.withColumn("part", F.monotonically_increasing_id()).orderBy("conv_id", "turn", "role", "text", "part")
+    ordered = ordered.select(*columns, F.spark_partition_id().cast("long").alias("part"))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nth, place, last = -1, 0, None
+        for batch in batches:
+            found = []
+            for conv_id in batch.column("conv_id").to_pylist():
+                if nth < 0 or conv_id != last:
+                    nth, place, last = nth + 1, 0, conv_id
+                found.append((nth, place))
+                place += 1
+            counts = [pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *counts], [*batch.schema.names, "nth", "place"])
+
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in ordered.dtypes)
+    rows = runs.stored(ordered.mapInArrow(counted, f"{schema}, nth long, place long"))
+    parts = rows.groupBy("part").agg(
+        F.min_by("conv_id", "nth").alias("first"),
+        F.max_by("conv_id", "nth").alias("last"),
+        F.max(F.struct("nth", "place")).alias("end"),
+    )
+    carried, before, held = [], None, 0
+    for part in sorted(parts.collect(), key=lambda p: p.part):
+        start = held if before is not None and before.last == part.first else 0
+        carried.append((part.part, start))
+        before, held = part, part.end.place + 1 + (start if part.end.nth == 0 else 0)
+    starts = turns.sparkSession.createDataFrame(carried, "part long, start long")
+    place = F.col("place") + F.when(F.col("nth") == 0, F.col("start")).otherwise(0)
+    return rows.join(F.broadcast(starts), "part").select(*columns, place.alias("place"))
+
+
 def repair_conversations(turns: DataFrame) -> DataFrame:
     """The turns of `turns` (`conv_id`, `turn`, `role`, `text`) in a legal order of roles.
 
@@ -123,8 +165,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     for other, meant in NAMES.items():
         name = F.when(name == other, meant).otherwise(name)
     number = F.greatest(F.array_position(F.array(*map(F.lit, ROLES[1:])), F.coalesce(name, F.lit(""))), F.lit(0))
-    held = turns.select("conv_id", "turn", "role", "text").withColumns(
-        {"number": number.cast("int"), "block": F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-(1 << 40)))}
+    held = placed(turns.select("conv_id", "turn", "role", "text")).withColumns(
+        {"number": number.cast("int"), "block": F.floor(F.col("place") / BLOCK)}
     )
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "number")))
     blocks = runs.stored(held.groupBy("conv_id", "block").agg(ordered.alias("turns")))

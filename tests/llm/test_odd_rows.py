@@ -171,6 +171,26 @@ def test_conversations_with_odd_turns(spark):
     assert chat.repair_conversations(turns.limit(0)).collect() == []
 
 
+def test_blocks_are_small_whatever_numbers_turns_have(spark, monkeypatch):
+    # Made up for the test: many short conversations without an id, and many copies of one.
+    rows = [(None, i % 8, "user" if i % 2 else "bot", f"text {i}") for i in range(400)]
+    rows += [(1, i % 2, ("user", "bot")[i % 2], "same") for i in range(300)] + [(2, 0, "user", "alone")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    sizes, stored = [], chat.runs.stored
+
+    def watched(df):
+        kept = stored(df)
+        if "turns" in kept.columns:
+            sizes.extend(len(r.turns) for r in kept.select("turns").collect())
+        return kept
+
+    monkeypatch.setattr(chat.runs, "stored", watched)
+    monkeypatch.setattr(chat, "BLOCK", 50)
+    found = chat.repair_conversations(turns).collect()
+    assert sorted(sizes) == [1] + [50] * 14
+    assert sorted((r.conv_id or 0, r.turn, r.role) for r in found) == sorted((r[0] or 0, r[1], r[2]) for r in rows)
+
+
 def test_numbers_are_no_letters():
     assert language.languages("½ ² 12 _", PROFILES[1]) is None
     assert language.languages("½ é", PROFILES[1]) is not None
