@@ -12,6 +12,21 @@ from pyspark.sql import functions as F
 from adlytics.llm import bpe, decontaminate, jobs, language, line_dedup, near_duplicates, runs
 
 
+#: Names a row within a stage, since ids may be missing or repeated.
+KEY = "_row"
+
+
+def keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`docs` with a key for each row, written so that it stays the same, and the same rows with the key as their id."""
+    rows = runs.stored(docs.withColumn(KEY, F.monotonically_increasing_id()))
+    return rows, rows.withColumn("doc_id", F.col(KEY)).drop(KEY)
+
+
+def without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows whose keys aren't among the ids of `found`."""
+    return rows.join(found.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").drop(KEY)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose text is in no language.
 
@@ -21,9 +36,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     langs, profiles = language.language_profiles(docs)
     if not langs:
         return docs
-    found = language.identify_languages(docs, langs, profiles)
-    rejected = found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows, by_key = keyed(docs)
+    found = language.identify_languages(by_key, langs, profiles)
+    return without(rows, found.where(F.col("lang_pred") == language.UNKNOWN)).select(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,16 +48,22 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    One without an id stays only if none of its group has one; of several with the same id, one stays.
+    """
+    rows, by_key = keyed(docs)
+    groups = near_duplicates.near_duplicates(by_key).select(F.col("doc_id").alias(KEY), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY))
+    kept = groups.join(rows.select(KEY, "doc_id"), KEY).groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select(f"first.{KEY}"), KEY, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = decontaminate.benchmark_passages(docs, jobs.table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows, by_key = keyed(docs)
+    leaks = decontaminate.benchmark_passages(by_key, jobs.table(spark, sf_dir, "benchmark"))
+    return without(rows, leaks).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

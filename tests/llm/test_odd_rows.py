@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from adlytics.llm import (
     bpe,
     chat,
@@ -191,6 +192,22 @@ def test_blocks_are_small_whatever_numbers_turns_have(spark, monkeypatch):
     assert sorted((r.conv_id or 0, r.turn, r.role) for r in found) == sorted((r[0] or 0, r[1], r[2]) for r in rows)
 
 
+def test_stages_drop_documents_without_or_with_repeated_ids(spark, tmp_path):
+    item, copied = (" ".join(f"{start}{i}" for i in range(30)) for start in ("item", "copy"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, item, None), (None, "12 34", None), (None, copied, "en"), (9, copied, "en"), (4, copied, "en"), (4, copied, "en")]
+    rows += [(4, "the house and the other thing", "en"), (None, "une maison avec les autres choses", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+    def left(stage):
+        return sorted((r.doc_id or 0, r.text) for r in stage(spark, docs, str(tmp_path)).collect())
+
+    every = sorted((r[0] or 0, r[1]) for r in rows)
+    assert left(corpus_pipeline.drop_benchmark_leaks) == [r for r in every if r[1] != item]
+    assert left(corpus_pipeline.keep_known_languages) == [r for r in every if r[1] != "12 34"]
+    assert left(corpus_pipeline.keep_one_of_near_duplicates) == sorted([r for r in every if r[1] != copied] + [(4, copied)])
+
+
 def test_numbers_are_no_letters():
     assert language.languages("½ ² 12 _", PROFILES[1]) is None
     assert language.languages("½ é", PROFILES[1]) is not None
