@@ -15,6 +15,7 @@ from adlytics.llm import (
     exact_dedup,
     language,
     line_dedup,
+    minhash,
     near_duplicates,
     personal_data,
     resampling,
@@ -102,6 +103,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
 
 
+def minhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its group of near duplicates by pairs of words, and whether it is the one that stays."""
+    found = minhash.minhash_duplicates(table(spark, tables_dir, "documents"))
+    return found.select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its main language, learned from three quarters of the documents with a known one."""
     docs = table(spark, tables_dir, "documents")

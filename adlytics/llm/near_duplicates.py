@@ -15,7 +15,7 @@ band are also looked up in the blocks of that edge.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -99,24 +99,25 @@ def sketch(shingles: np.ndarray) -> bytes:
 
 
 def document_sets(docs: DataFrame, n: int) -> DataFrame:
-    """`doc_id`, `n_shingles` and `node`, the fingerprint of the document's set."""
+    """`doc_id` and `row` of each document, `n_shingles` and `node`, the fingerprint of its set."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in runs.slices(batches):
+        for ids, texts, rows in runs.slices(batches):
             found = [shingle_set(t, n) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids, pa.int64()),
+                    pa.array(rows, pa.int64()),
                     pa.array([len(s) for s in found], pa.int64()),
                     pa.array([fingerprint(s) if len(s) else None for s in found], pa.int64()),
                 ],
-                ["doc_id", "n_shingles", "node"],
+                ["doc_id", "row", "n_shingles", "node"],
             )
 
-    return docs.mapInArrow(sets, "doc_id long, n_shingles long, node long")
+    return docs.mapInArrow(sets, "doc_id long, row long, n_shingles long, node long")
 
 
-def meetings(docs: DataFrame, n: int, percent: int) -> DataFrame:
+def meetings(docs: DataFrame, n: int, signed: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Pairs `a` < `b` of nodes: each node with the smallest one of every signature it shares.
 
     Nodes that share a signature within a slice of a task are paired there, and
@@ -124,10 +125,10 @@ def meetings(docs: DataFrame, n: int, percent: int) -> DataFrame:
     shuffle one row per slice.
     """
 
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (texts,) in runs.slices(batches, text=0):
             sets = {fingerprint(s): s for t in texts if len(s := shingle_set(t, n))}
-            found = [signatures(s, percent) for s in sets.values()]
+            found = [signed(s) for s in sets.values()]
             if not found:
                 continue
             nodes = np.repeat(np.fromiter(sets, np.int64), [len(x) for x in found])
@@ -148,7 +149,7 @@ def meetings(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 ["signature", "node", "met"],
             )
 
-    rows = docs.select("text").mapInArrow(signed, "signature long, node long, met long")
+    rows = docs.select("text").mapInArrow(paired, "signature long, node long, met long")
     same = Window.partitionBy("signature").orderBy(F.col("met").asc_nulls_first(), "node")
     return (
         rows.select("node", F.coalesce("met", F.first("node").over(same)).alias("a"))
@@ -198,27 +199,21 @@ def contested(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     return held.join(sides.where("low <> high").select("signature"), "signature", "left_semi")
 
 
-def near_duplicates(
-    docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+def similar_groups(
+    docs: DataFrame, signed: Callable[[np.ndarray], np.ndarray], n: int, percent: int, id_col: str, text_col: str
 ) -> DataFrame:
-    """For every row of `docs` the group of near duplicates it belongs to.
-
-    A document's set holds the hashes of its distinct runs of `n` words, or of
-    the whole sequence if it has fewer; words are separated by ASCII blanks and
-    A-Z count as a-z. Two documents link when the intersection of their sets is
-    at least `percent` percent of the union. Returns `doc_id`, `n_shingles` and
-    `component_id`, the smallest id that links reach from the document.
+    """Groups the documents whose sets share a signature and are similar enough, member by member.
 
-    Null, empty and blank texts have an empty set and link with nothing. Equal
-    sets are one node of the graph, however many documents have them. Rows with
-    a null id take part in the groups but never name them; repeated rows come
-    back repeated, and an empty table gives no rows.
+    `signed` gives the signatures of a set of hashes. Every two sets that share
+    one are compared, unless links with others have joined them before.
+    Returns the columns of `near_duplicates`.
     """
     docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     members = runs.stored(document_sets(docs, n))
-    met = runs.stored(meetings(docs, n, percent))
+    met = runs.stored(meetings(docs, n, signed))
     wanted = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    owners = members.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node", "left_semi")
+    owners = members.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node", "left_semi")
 
     def kept_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (texts,) in runs.slices(batches, text=0):
@@ -229,13 +224,13 @@ def near_duplicates(
                     pa.array([len(s) for s in sets.values()], pa.int64()),
                     pa.array([s.tobytes() for s in sets.values()], pa.binary()),
                     pa.array([sketch(s) for s in sets.values()], pa.list_(pa.int64())),
-                    pa.array([signatures(s, percent).view(np.int64) for s in sets.values()], pa.list_(pa.int64())),
+                    pa.array([signed(s).view(np.int64) for s in sets.values()], pa.list_(pa.int64())),
                 ],
                 ["node", "size", "shingles", "sketch", "signatures"],
             )
 
     schema = "node long, size long, shingles binary, sketch array<long>, signatures array<long>"
-    texts = docs.join(owners.select("doc_id"), "doc_id", "left_semi").select("text")
+    texts = docs.join(owners.select("row"), "row", "left_semi").select("text")
     sets = runs.stored(texts.mapInArrow(kept_sets, schema))
 
     # Most links are found between each node and the one it meets most often.
@@ -285,3 +280,22 @@ def near_duplicates(
     return grouped.join(names, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def near_duplicates(
+    docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """For every row of `docs` the group of near duplicates it belongs to.
+
+    A document's set holds the hashes of its distinct runs of `n` words, or of
+    the whole sequence if it has fewer; words are separated by ASCII blanks and
+    A-Z count as a-z. Two documents link when the intersection of their sets is
+    at least `percent` percent of the union. Returns `doc_id`, `n_shingles` and
+    `component_id`, the smallest id that links reach from the document.
+
+    Null, empty and blank texts have an empty set and link with nothing. Equal
+    sets are one node of the graph, however many documents have them. Rows with
+    a null id take part in the groups but never name them; repeated rows come
+    back repeated, and an empty table gives no rows.
+    """
+    return similar_groups(docs, lambda shingles: signatures(shingles, percent), n, percent, id_col, text_col)
