@@ -154,6 +154,46 @@ class Items:
         return [(number, self.ids[owned], *v) for (number, owned), v in sorted(best.items())]
 
 
+def blocks(benchmark: DataFrame, min_words: int) -> Iterator[list[tuple[int, str]]]:
+    """The items of at least `min_words` words, in blocks of at most BLOCK_WORDS words (or one longer item)."""
+    block, held = [], 0
+    for row in benchmark.select("item_id", "text").dropna().distinct().toLocalIterator():
+        size = len(words.word_hashes(row.text))
+        if size < min_words:
+            continue
+        if block and held + size > BLOCK_WORDS:
+            yield block
+            block, held = [], 0
+        block.append((row.item_id, row.text))
+        held += size
+    if block:
+        yield block
+
+
+def items_of(block: list[tuple[int, str]], edits: float, recall: float) -> Items:
+    return Items([i for i, _ in block], [words.word_hashes(t) for _, t in block], edits, recall)
+
+
+def without_passages(
+    docs: DataFrame, benchmark: DataFrame, edits: float = 0.15, recall: float = 0.98, min_words: int = 5, text_col: str = "text"
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, in which `benchmark_passages` finds no item."""
+    text = docs.columns.index(text_col)
+
+    def clean(block: list[tuple[int, str]]):
+        def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items = items_of(block, edits, recall)
+            for piece in runs.pieces(batches, text):
+                found = {number for number, *_ in items.find([words.word_hashes(t) for t in piece.column(text).to_pylist()])}
+                yield piece.filter(pa.array([i not in found for i in range(piece.num_rows)], pa.bool_()))
+
+        return rest
+
+    for block in blocks(benchmark, min_words):
+        docs = docs.mapInArrow(clean(block), docs.schema)
+    return docs
+
+
 def benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -183,7 +223,7 @@ def benchmark_passages(
 
     def search(block: list[tuple[int, str]]) -> DataFrame:
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = Items([i for i, _ in block], [words.word_hashes(t) for _, t in block], edits, recall)
+            items = items_of(block, edits, recall)
             for ids, texts in runs.slices(batches):
                 rows = [(ids[number], *rest) for number, *rest in items.find([words.word_hashes(t) for t in texts])]
                 columns = zip(*rows, strict=True) if rows else [[]] * 5
@@ -193,16 +233,7 @@ def benchmark_passages(
 
         return docs.mapInArrow(found, schema)
 
-    result, block, held = None, [], 0
-    for row in benchmark.select("item_id", "text").dropna().distinct().toLocalIterator():
-        size = len(words.word_hashes(row.text))
-        if size < min_words:
-            continue
-        if block and held + size > BLOCK_WORDS:
-            result = search(block) if result is None else result.unionByName(search(block))
-            block, held = [], 0
-        block.append((row.item_id, row.text))
-        held += size
-    if block:
-        result = search(block) if result is None else result.unionByName(search(block))
-    return docs.sparkSession.createDataFrame([], schema) if result is None else result
+    result = docs.sparkSession.createDataFrame([], schema)
+    for block in blocks(benchmark, min_words):
+        result = result.unionByName(search(block))
+    return result

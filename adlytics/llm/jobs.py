@@ -57,10 +57,15 @@ def repaired_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.repair_conversations(table(spark, tables_dir, "conversations"))
 
 
-def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Half of the documents, drawn to resemble those labelled as good."""
+def quality_sample(spark: SparkSession, tables_dir: str, examples: int = 20_000) -> DataFrame:
+    """Half of the documents, drawn to resemble those labelled as good.
+
+    The target is learned from at most `examples` good documents, chosen by a hash
+    of their ids, so the ids are few enough to broadcast and no text is shuffled.
+    """
     docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
-    good = docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    ids = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+    good = docs.join(F.broadcast(ids), "doc_id", "left_semi")
     return resampling.resample(docs, good)
 
 

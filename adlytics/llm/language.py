@@ -111,6 +111,18 @@ def languages(text: str | None, profiles: np.ndarray, penalty: float = 3.0) -> n
     return shares
 
 
+def in_known_languages(docs: DataFrame, profiles: np.ndarray, text_col: str = "text") -> DataFrame:
+    """The rows of `docs`, with all their columns, whose text is in one of the languages; see `languages`."""
+    text = docs.columns.index(text_col)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = profiles.astype(np.float32)
+        for piece in runs.pieces(batches, text):
+            yield piece.filter(pa.array([languages(t, table) is not None for t in piece.column(text).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(known, docs.schema)
+
+
 def identify_languages(
     docs: DataFrame, langs: list[str], profiles: np.ndarray, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

@@ -248,10 +248,11 @@ def similar_groups(
         held = runs.stored(contested(buckets, labels))
         buckets = held.select("node", "signature")  # groups only grow, so no other signature comes back
         degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-        best = F.max_by("node", F.struct(F.coalesce("count", F.lit(0)), "node"))
-        hubs = held.join(degrees, "node", "left").groupBy("signature").agg(best.alias("hub"))
-        pairs = ordered(held.join(hubs, "signature").select(F.col("node").alias("x"), F.col("hub").alias("y")))
-        pairs = runs.stored(with_labels(pairs, labels).select("a", "b").join(tried, ["a", "b"], "left_anti"))
+        best = F.max(F.struct(F.coalesce("count", F.lit(0)), F.col("node").alias("hub"), F.col("label").alias("hub_label")))
+        hubs = held.join(degrees, "node", "left").groupBy("signature").agg(best.alias("best")).select("signature", "best.*")
+        apart = (held.signature == hubs.signature) & (F.col("label") != F.col("hub_label"))
+        pairs = ordered(held.join(hubs, apart).select(F.col("node").alias("x"), F.col("hub").alias("y")))
+        pairs = runs.stored(pairs.join(tried, ["a", "b"], "left_anti"))
         found = runs.stored(linked(pairs, sets, percent))
         tried = tried.unionByName(pairs)
         if found.isEmpty():

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from adlytics import storage
 
 SLICE_CHARS = 8_000_000
+#: Folders written since each open `scratch` began.
+_written: list[list[str]] = []
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -20,10 +23,32 @@ def stored(df: DataFrame) -> DataFrame:
     executor is lost.
     """
     path = storage.new_run_dir(df.sparkSession, "llm")
+    for folders in _written[-1:]:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Removes, at its end, the tables that `stored` has written since, but for those stored by the function it gives."""
+    folders: list[str] = []
+    _written.append(folders)
+
+    def kept(df: DataFrame) -> DataFrame:
+        table = stored(df)
+        folders.pop()
+        return table
+
+    try:
+        yield kept
+    finally:
+        _written.remove(folders)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], text: int, chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     """The rows of all batches in pieces of about `chars` bytes of column number `text`.
 

@@ -1,9 +1,11 @@
 """Every operator on empty tables, null and strange rows, and columns whose names clash."""
 
 import itertools
+import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adlytics.llm import (
@@ -197,7 +199,7 @@ def test_stages_drop_documents_without_or_with_repeated_ids(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(None, item, None), (None, "12 34", None), (None, copied, "en"), (9, copied, "en"), (4, copied, "en"), (4, copied, "en")]
     rows += [(4, "the house and the other thing", "en"), (None, "une maison avec les autres choses", "fr")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("_row", F.lit(1))
 
     def left(stage):
         return sorted((r.doc_id or 0, r.text) for r in stage(spark, docs, str(tmp_path)).collect())
@@ -211,3 +213,22 @@ def test_stages_drop_documents_without_or_with_repeated_ids(spark, tmp_path):
 def test_numbers_are_no_letters():
     assert language.languages("½ ² 12 _", PROFILES[1]) is None
     assert language.languages("½ é", PROFILES[1]) is not None
+
+
+def test_pipeline_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert found.collect() == [] and found.columns[-2:] == ["token_ids", "n_tokens"]
+
+
+def test_scratch_tables_go_at_its_end(spark):
+    from adlytics.llm import runs
+
+    with runs.scratch(spark) as kept:
+        first = runs.stored(spark.range(3))
+        last = kept(first)
+        gone = first.inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(gone)
+    assert last.count() == 3 and not os.path.exists(os.path.dirname(gone))
