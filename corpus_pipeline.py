@@ -12,21 +12,6 @@ from pyspark.sql import functions as F
 from adlytics.llm import bpe, decontaminate, jobs, language, line_dedup, near_duplicates, runs
 
 
-#: Names a row within a stage, since ids may be missing or repeated.
-KEY = "_row"
-
-
-def keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`docs` with a key for each row, written so that it stays the same, and the same rows with the key as their id."""
-    rows = runs.stored(docs.withColumn(KEY, F.monotonically_increasing_id()))
-    return rows, rows.withColumn("doc_id", F.col(KEY)).drop(KEY)
-
-
-def without(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows whose keys aren't among the ids of `found`."""
-    return rows.join(found.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").drop(KEY)
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose text is in no language.
 
@@ -34,11 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     does, every document stays.
     """
     langs, profiles = language.language_profiles(docs)
-    if not langs:
-        return docs
-    rows, by_key = keyed(docs)
-    found = language.identify_languages(by_key, langs, profiles)
-    return without(rows, found.where(F.col("lang_pred") == language.UNKNOWN)).select(*docs.columns)
+    return language.in_known_languages(docs, profiles) if langs else docs
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,18 +33,23 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     One without an id stays only if none of its group has one; of several with the same id, one stays.
     """
-    rows, by_key = keyed(docs)
-    groups = near_duplicates.near_duplicates(by_key).select(F.col("doc_id").alias(KEY), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY))
-    kept = groups.join(rows.select(KEY, "doc_id"), KEY).groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select(f"first.{KEY}"), KEY, "left_semi").select(*docs.columns)
+    files = docs if docs.inputFiles() else runs.stored(docs)
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    # Ids may be missing or repeated; a row's place in its file names it in every reading.
+    rows = files.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(key))
+    groups = near_duplicates.near_duplicates(rows, id_col=key).select(F.col("doc_id").alias(key), "component_id")
+    members = runs.stored(groups.join(rows.select(key, F.col("doc_id").alias("id")), key))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", key))
+    kept = members.groupBy("component_id").agg(first.alias("first"))
+    others = members.join(kept.select(f"first.{key}"), key, "left_anti").select(key)
+    return rows.join(others, key, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    rows, by_key = keyed(docs)
-    leaks = decontaminate.benchmark_passages(by_key, jobs.table(spark, sf_dir, "benchmark"))
-    return without(rows, leaks).select(*docs.columns)
+    return decontaminate.without_passages(docs, jobs.table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,5 +71,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table `documents` in `sf_dir`."""
     docs = jobs.table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = runs.stored(stage(spark, docs, sf_dir))
+        with runs.scratch(spark) as kept:
+            docs = kept(stage(spark, docs, sf_dir))
     return docs
