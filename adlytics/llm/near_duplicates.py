@@ -29,6 +29,8 @@ from adlytics.llm.components import connected_components
 BAND = 4
 #: Longs in the parity sketch of a whole set.
 SKETCH = 8
+#: Signatures that a row takes along into the last comparison, at most.
+FEW = 64
 
 
 def shingle_set(text: str | None, n: int = 5) -> np.ndarray:
@@ -261,15 +263,20 @@ def similar_groups(
         labels = connected_components(links)
 
     # What is left is compared in full, but for pairs that their sketches or sizes rule out.
-    held = held.join(sets.select("node", "size", "sketch"), "node")
-    left, right = (held.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "sketch", "label")]) for s in "ab")
+    # Sets with few signatures bring them all, and such a pair meets in the first one that it shares.
+    few = F.when(F.size("signatures") <= FEW, F.col("signatures")).alias("all")
+    held = held.join(sets.select("node", "size", "sketch", few), "node")
+    columns = ("node", "size", "sketch", "label", "all")
+    left, right = (held.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab")
+    first_shared = F.array_min(F.array_intersect("all_a", "all_b")) == left.signature
     apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
     rest = left.join(
         right,
         (left.signature == right.signature)
         & F.expr("label_a < label_b")
         & (apart * (100 + percent) <= F.expr("size_a + size_b") * (100 - percent))
-        & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent),
+        & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+        & F.coalesce(first_shared, F.lit(True)),
     )
     rest = ordered(rest.select(F.col("node_a").alias("x"), F.col("node_b").alias("y")))
     found = runs.stored(linked(rest.join(tried, ["a", "b"], "left_anti"), sets, percent))
