@@ -39,3 +39,21 @@ def approx_distinct_by(
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(column, rsd).alias(name)
     )
+
+
+#: The logarithm of a sketch's size; its standard error is below 1 percent.
+SKETCH_SIZE = 14
+
+
+def daily_value_sketches(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """A sketch of the distinct values of ``column`` per ``key`` and date.
+
+    Sketches of several days merge into one of all their values, so any range
+    of dates is answered without the rows. Rows without a date are left out."""
+    dated = rows.filter(F.col("date").isNotNull())
+    return dated.groupBy(key, "date").agg(F.hll_sketch_agg(column, SKETCH_SIZE).alias("sketch"))
+
+
+def distinct_values(sketches: DataFrame, *keys: str, name: str = "approx_values") -> DataFrame:
+    """Estimated distinct values of all sketches of a group; values seen on several days count once."""
+    return sketches.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(name))

@@ -112,13 +112,24 @@ def normalize_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def schema_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inferred against declared type of every field, with misplaced files."""
-    return inference.schema_conformance(
+def write_schema_conformance(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the conformance report under ``out_dir``, and whether the check
+    passed or failed as ``conformance_status``; returns the report's path."""
+    path = os.path.join(out_dir, "schema_conformance")
+    report = inference.schema_conformance(
         read_export_lines(spark, tables_dir),
         read_declared_fields(spark, tables_dir),
         declared(spark, tables_dir),
     )
+    report.write.mode("overwrite").parquet(path)
+    status = inference.conformance_status(spark.read.parquet(path))
+    status.write.mode("overwrite").parquet(os.path.join(out_dir, "conformance_status"))
+    return path
+
+
+def schema_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred against declared type of every field, with misplaced files."""
+    return spark.read.parquet(write_schema_conformance(spark, tables_dir, new_run_dir(spark, "schema_conformance")))
 
 
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:

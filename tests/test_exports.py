@@ -284,3 +284,15 @@ def test_late_files_change_a_days_totals_once(spark):
         (event, late.date(), 2, 1, 10, 5, 1.0, 0.0),
         (event, later.date(), 3, 1, 15, 0, 1.0, 0.5),
     ]
+
+
+def test_schema_conformance_reports_failure(spark, tmp_path):
+    lines = [("exports/a.csv", None, 1, "site_id,total_revenue"), ("exports/a.csv", None, 2, "12,abc")]
+    schema = "file_name string, arrived_at timestamp_ntz, line_no bigint, line string"
+    spark.createDataFrame(lines, schema).write.parquet(f"{tmp_path}/ad_export_lines.parquet")
+    fields = [(1, "site_id", "integer", True), (2, "total_revenue", "double", True)]
+    schema = "position bigint, name string, type string, nullable boolean"
+    spark.createDataFrame(fields, schema).write.parquet(f"{tmp_path}/declared_fields.parquet")
+    jobs.write_schema_conformance(spark, str(tmp_path), f"{tmp_path}/out")
+    status = spark.read.parquet(f"{tmp_path}/out/conformance_status").first()
+    assert (status.conforms, status.failed_fields) == (False, ["total_revenue"])
