@@ -57,6 +57,10 @@ class Numbers(dict):
         return n
 
 
+#: Starts a special token among the chunks of a text.
+MARK = "S"
+
+
 class Encoder:
     """Turns texts into token ids and ids into text."""
 
@@ -65,6 +69,8 @@ class Encoder:
         vocabulary = loaded["model"]["vocab"]
         self.end = loaded["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in loaded["added_tokens"]}
+        # Other chunks are in lower case, so none of them can look like one of these.
+        self.marked = {MARK + s: i for s, i in self.special.items()}
         self.strings = {i: s for s, i in (vocabulary | self.special).items()}
         self.size = len(vocabulary)
         self.inner = np.array([vocabulary[c] for c in byte_characters()], np.int64)
@@ -133,22 +139,22 @@ class Encoder:
         """`text` normalised and cut at white space; special tokens are chunks of their own."""
         if any(s in text for s in self.special):
             parts = self.splitter.split(text)
-            return [c for i, p in enumerate(parts) for c in ([p] if i % 2 else self.chunks(p))]
+            return [c for i, p in enumerate(parts) for c in ([MARK + p] if i % 2 else self.chunks(p))]
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return BLANKS.split(text) if any(c in text for c in CONTROLS) else text.split()
 
     def learn(self, chunks: list[str]) -> None:
         """Remember the ids of new chunks; equal words of several chunks are merged once."""
         words = Numbers()
-        found = [[] if c in self.special else [words[w] for w in WORDS.findall(c)] for c in chunks]
+        found = [[] if c in self.marked else [words[w] for w in WORDS.findall(c)] for c in chunks]
         names, ids, counts = list(words), [], []
         for i in range(0, len(names), MERGED):
             some = self.merge(names[i : i + MERGED])
             ids.append(some[0])
             counts.append(some[1])
-        for i, special in enumerate(s for s in self.special if s in chunks):
+        for i, special in enumerate(s for s in self.marked if s in chunks):
             found[chunks.index(special)] = [len(names) + i]
-            ids.append(np.array([self.special[special]], np.uint32))
+            ids.append(np.array([self.marked[special]], np.uint32))
             counts.append(np.ones(1, np.int64))
         if ids:
             starts = np.append(0, np.cumsum(np.concatenate(counts)))

@@ -56,7 +56,7 @@ def base_spans(text: str) -> list[dict]:
     """All well-formed identifiers of a text, by start and then in the order of KINDS."""
     found = [(start, 0, end) for start, end in emails(text)]
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split(".")):
+        if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         if 14 <= len(m[0]) and 14 <= len(number := digits(m[0])) <= 19 and passes_luhn(number):
