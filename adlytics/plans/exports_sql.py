@@ -16,10 +16,10 @@ _DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _TS = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 _DAY_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-_SQL_TYPES = {"integer": "INTEGER", "double": "DOUBLE", "timestamp": "TIMESTAMP"}
+SQL_TYPES = {"integer": "INTEGER", "double": "DOUBLE", "timestamp": "TIMESTAMP"}
 
 
-def _check(v: str, t: str) -> str:
+def check_sql(v: str, t: str) -> str:
     if t == "integer":
         return f"(regexp_full_match({v}, '{_INT}') AND TRY_CAST({v} AS INTEGER) IS NOT NULL)"
     if t == "double":
@@ -29,7 +29,7 @@ def _check(v: str, t: str) -> str:
 
 def _ok(n: str, t: str) -> str:
     v = f"v_{n}"
-    return f"({v} IS NULL OR {v} = '' OR {_check(v, t)})"
+    return f"({v} IS NULL OR {v} = '' OR {check_sql(v, t)})"
 
 
 # Every data line (neither blank nor a header), with its fields by header name.
@@ -79,7 +79,7 @@ WITH cut AS (
 )
 
 _TYPED = ",\n       ".join(
-    f"CASE WHEN v_{n} <> '' THEN CAST(v_{n} AS {_SQL_TYPES[t]}) END AS {n}" for n, t in DECLARED_FIELDS
+    f"CASE WHEN v_{n} <> '' THEN CAST(v_{n} AS {SQL_TYPES[t]}) END AS {n}" for n, t in DECLARED_FIELDS
 )
 
 # Typed records of the valid lines.
@@ -101,7 +101,7 @@ SELECT file_name, line_no, v_date AS date_text,
 FROM parsed WHERE n_fields = {len(DECLARED_FIELDS)}
 """
 
-_RECORDS_WITH_ARRIVAL = DATA_LINES_SQL.rstrip() + f""", records AS (
+RECORDS_WITH_ARRIVAL_SQL = DATA_LINES_SQL.rstrip() + f""", records AS (
   SELECT file_name, line_no, arrived_at,
        {_TYPED}
   FROM parsed WHERE valid
@@ -110,7 +110,7 @@ _RECORDS_WITH_ARRIVAL = DATA_LINES_SQL.rstrip() + f""", records AS (
 
 # Per event day: records, records later than 24 hours after the day ended,
 # and the longest delay in hours.
-LATE_ROWS_BY_DAY_SQL = _RECORDS_WITH_ARRIVAL + """
+LATE_ROWS_BY_DAY_SQL = RECORDS_WITH_ARRIVAL_SQL + """
 SELECT event_day, count(*) AS rows, count(*) FILTER (WHERE delay > 24) AS late_rows,
        max(delay) AS max_delay_hours
 FROM (SELECT CAST(date AS DATE) AS event_day,
@@ -121,7 +121,7 @@ GROUP BY event_day
 """
 
 # Each distinct clean record of the export files once.
-CLEAN_EXPORT_RECORDS_SQL = _RECORDS_WITH_ARRIVAL + "SELECT DISTINCT " + ", ".join(
+CLEAN_EXPORT_RECORDS_SQL = RECORDS_WITH_ARRIVAL_SQL + "SELECT DISTINCT " + ", ".join(
     "CAST(date AS DATE) AS date" if c == "date" else c for c in CLEAN_COLUMNS
 ) + " FROM records"
 
@@ -129,7 +129,7 @@ _CLEAN_SELECT = ", ".join("CAST(date AS DATE) AS date" if c == "date" else c for
 
 # Per event day and arrival day of late records: the totals of the distinct
 # records that had arrived before, and what the late ones added.
-LATE_FILE_REVISIONS_SQL = _RECORDS_WITH_ARRIVAL.rstrip() + f""", clean AS (
+LATE_FILE_REVISIONS_SQL = RECORDS_WITH_ARRIVAL_SQL.rstrip() + f""", clean AS (
   SELECT {_CLEAN_SELECT}, arrived_at FROM records WHERE date IS NOT NULL
 ), firsts AS (
   SELECT * EXCLUDE (arrived_at), min(arrived_at) AS first_at FROM clean GROUP BY ALL
@@ -151,7 +151,7 @@ FROM joined GROUP BY event_day, arrival_day, late_records
 """
 
 # Daily totals of the distinct clean export records (NULL dates left out).
-DAILY_TOTALS_SQL = _RECORDS_WITH_ARRIVAL + f"""
+DAILY_TOTALS_SQL = RECORDS_WITH_ARRIVAL_SQL + f"""
 SELECT date, CAST(sum(total_impressions) AS BIGINT) AS daily_impressions,
        sum(total_revenue) AS daily_revenue
 FROM (SELECT DISTINCT {_CLEAN_SELECT} FROM records) WHERE date IS NOT NULL GROUP BY date
@@ -159,7 +159,7 @@ FROM (SELECT DISTINCT {_CLEAN_SELECT} FROM records) WHERE date IS NOT NULL GROUP
 
 # Daily totals of records that arrived within 48 hours after their day
 # ended, with the later ones counted (repeats included).
-WATERMARKED_DAILY_TOTALS_SQL = _RECORDS_WITH_ARRIVAL.rstrip() + f""", flagged AS (
+WATERMARKED_DAILY_TOTALS_SQL = RECORDS_WITH_ARRIVAL_SQL.rstrip() + f""", flagged AS (
   SELECT *, arrived_at > CAST(CAST(date AS DATE) + 1 AS TIMESTAMP) + INTERVAL 48 HOUR AS late
   FROM records WHERE date IS NOT NULL
 ), kept AS (
@@ -176,7 +176,7 @@ FROM kept k FULL JOIN dropped d ON k.date = d.date
 
 # Clean export records as a subquery (records with their day, each distinct
 # clean record once), for statements built on them.
-CLEAN_EXPORT_SUBQUERY_SQL = _RECORDS_WITH_ARRIVAL + f"SELECT DISTINCT {_CLEAN_SELECT} FROM records"
+CLEAN_EXPORT_SUBQUERY_SQL = RECORDS_WITH_ARRIVAL_SQL + f"SELECT DISTINCT {_CLEAN_SELECT} FROM records"
 
 # Per export file: arrival, delivery day, stored, data, valid and rejected
 # lines, and the span of event days of its valid records.
@@ -199,10 +199,10 @@ LEFT JOIN (
 def _type_code(v: str) -> str:
     return (
         f"CASE WHEN {v} IS NULL OR {v} = '' THEN NULL "
-        f"WHEN {_check(v, 'integer')} THEN 0 "
+        f"WHEN {check_sql(v, 'integer')} THEN 0 "
         f"WHEN regexp_full_match({v}, '{_INT}') AND TRY_CAST({v} AS BIGINT) IS NOT NULL THEN 1 "
-        f"WHEN {_check(v, 'double')} THEN 2 "
-        f"WHEN {_check(v, 'timestamp')} THEN 3 ELSE 4 END"
+        f"WHEN {check_sql(v, 'double')} THEN 2 "
+        f"WHEN {check_sql(v, 'timestamp')} THEN 3 ELSE 4 END"
     )
 
 
