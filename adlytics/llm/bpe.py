@@ -20,7 +20,31 @@ from pyspark.sql import functions as F
 
 from adlytics.llm import runs
 
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: Letters and digits that came with Unicode 16, which the `tokenizers` library knows and Python may not.
+UNICODE_16 = (
+    r"\u1C89-\u1C8A\uA7CB-\uA7CD\uA7DA-\uA7DC\U000105C0-\U000105F3\U00010D40-\U00010D85\U00010EC2-\U00010EC4"
+    r"\U00011380-\U000113D3\U000116D0-\U000116E3\U00011BC0-\U00011BF9\U00013460-\U000143FA\U00016100-\U00016139"
+    r"\U00016D40-\U00016D79\U00018CFF\U0001CCF0-\U0001CCF9\U0001E5D0-\U0001E5FA"
+)
+#: Capitals of Unicode 16 and 17 and their small letters.
+CAPITALS = {0xA7CB: 0x264, 0xA7DC: 0x19B}
+CAPITALS |= {c: c + 1 for c in (0x1C89, 0xA7CC, 0xA7CE, 0xA7D2, 0xA7D4, 0xA7DA)}
+CAPITALS |= {c: c + 0x20 for c in range(0x10D50, 0x10D66)} | {c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}
+
+
+def newer_letters() -> str:
+    """Letters and digits that `regex` knows and the library doesn't, as ranges for a character class."""
+    unassigned = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn")
+    found = np.array([ord(c) for c in regex.findall(rf"(?V1)[[\p{{L}}\p{{N}}]--[{UNICODE_16}]]", unassigned)])
+    ranges = np.split(found, np.flatnonzero(np.diff(found) > 1) + 1) if len(found) else []
+    return "".join(f"\\U{r[0]:08X}-\\U{r[-1]:08X}" for r in ranges)
+
+
+#: A code point that is never assigned stands for none.
+NEWER = newer_letters() or r"\U0010FFFF"
+WORDS = regex.compile(
+    rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--[{NEWER}]]+|[\p{{N}}--[{NEWER}]]|[[^\p{{White_Space}}\p{{L}}\p{{N}}]||[{NEWER}]]+"
+)
 BLANKS = regex.compile(r"\p{White_Space}+")
 NONE = np.iinfo(np.int64).max
 #: Words whose ids a task remembers at a time.
@@ -146,7 +170,7 @@ class Encoder:
     def learn(self, chunks: list[str]) -> None:
         """Remember the ids of new chunks; equal words of several chunks are merged once."""
         words = Numbers()
-        found = [[] if c in self.marked else [words[w] for w in WORDS.findall(c)] for c in chunks]
+        found = [[] if c in self.marked else [words[w] for w in WORDS.findall(c.translate(CAPITALS))] for c in chunks]
         names, ids, counts = list(words), [], []
         for i in range(0, len(names), MERGED):
             some = self.merge(names[i : i + MERGED])

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlytics.llm import runs
@@ -100,10 +100,15 @@ def entered(tables: list[list[float]]) -> list[int]:
     return states[::-1]
 
 
-def rendered(role: int, action: str, inserted: int, text: str | None) -> str:
-    """A turn as training text, with the empty turn before it if there is one."""
-    start = "\n" if action == "merge" else f"<|{ROLES[role]}|>\n"
-    return (f"<|{ROLES[inserted]}|>\n" if inserted else "") + start + (text or "")
+def rendered(text: Column) -> Column:
+    """A turn as training text, with the empty turn before it if there is one.
+
+    A role's marker within `text` gets a blank after its first sign, so that it can't start a turn.
+    """
+    safe = F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?i)<(?=\|({'|'.join(ROLES[1:])})\|>)", "< ")
+    before = F.when(F.col("inserted").isNotNull(), F.concat(F.lit("<|"), "inserted", F.lit("|>\n"))).otherwise("")
+    start = F.when(F.col("action") == "merge", "\n").otherwise(F.concat(F.lit("<|"), "new_role", F.lit("|>\n")))
+    return F.concat(before, start, safe)
 
 
 def placed(turns: DataFrame) -> DataFrame:
@@ -160,6 +165,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     ones can become any. Null texts are empty turns. Rows with a null `turn` come
     first, turns with the same number are ordered by role and text, and repeated
     rows are turns like any other. Rows with a null `conv_id` are one conversation.
+    A text that holds a role's marker can't start a turn: `<|user|>` becomes `< |user|>`.
+    Only the roles are gathered into blocks; texts stay in rows of their own.
     """
     name = F.lower(F.trim("role"))
     for other, meant in NAMES.items():
@@ -168,7 +175,7 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     held = placed(turns.select("conv_id", "turn", "role", "text")).withColumns(
         {"number": number.cast("int"), "block": F.floor(F.col("place") / BLOCK)}
     )
-    ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "number")))
+    ordered = F.sort_array(F.collect_list(F.struct("place", "number")))
     blocks = runs.stored(held.groupBy("conv_id", "block").agg(ordered.alias("turns")))
     kind = dict(turns.dtypes)
 
@@ -193,13 +200,11 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
             for i, (turns_, first, last) in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)):
                 found = cheapest([t["number"] for t in turns_], first, last)
                 columns = {
-                    "conv_id": batch.column(0).take(pa.array([i] * len(found), pa.int64())),
-                    "turn": pa.array([t["turn"] for t in turns_], batch.schema.field(1).type.value_type.field("turn").type),
-                    "role": pa.array([t["role"] for t in turns_], pa.string()),
+                    "c": batch.column(0).take(pa.array([i] * len(found), pa.int64())),
+                    "p": pa.array([t["place"] for t in turns_], pa.int64()),
                     "new_role": pa.array([ROLES[role] for role, _, _ in found], pa.string()),
                     "action": pa.array([action for _, action, _ in found], pa.string()),
                     "inserted": pa.array([ROLES[inserted] or None for _, _, inserted in found], pa.string()),
-                    "rendered": pa.array([rendered(*f, t["text"]) for f, t in zip(found, turns_, strict=True)], pa.string()),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
@@ -209,7 +214,10 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     parts = tables.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("block", "costs"))).alias("parts"))
     states = parts.mapInArrow(ways, f"c {kind['conv_id']}, b long, first long, last long")
     joined = blocks.join(states, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b")))
-    return joined.select("conv_id", "turns", "first", "last").mapInArrow(
-        repaired,
-        f"conv_id {kind['conv_id']}, turn {kind['turn']}, role string, new_role string, action string, inserted string, rendered string",
+    ways_taken = joined.select("conv_id", "turns", "first", "last").mapInArrow(
+        repaired, f"c {kind['conv_id']}, p long, new_role string, action string, inserted string"
+    )
+    repaired_turns = held.join(ways_taken, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("place") == F.col("p")))
+    return repaired_turns.select(
+        "conv_id", "turn", "role", "new_role", "action", "inserted", rendered(F.col("text")).alias("rendered")
     )

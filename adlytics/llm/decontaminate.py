@@ -10,15 +10,20 @@ finds almost all of them; what is found is compared word by word.
 Documents are cut into windows at a stride, items at every word. A window is so
 much shorter than an item that one of the document's windows always lies within
 a passage.
+
+Items of a few words, or in a script without blanks, leave no room for edits. They
+are searched for as they are written.
 """
 
 from __future__ import annotations
 
 import math
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +35,8 @@ from adlytics.llm import runs, words
 CLASS = 1.25
 #: Steps picked from a walk for one key.
 PICKED = 4
+#: a-z for A-Z, and a space for every blank.
+LOWER = bytes.maketrans(b"\t\n\x0b\x0c\r" + string.ascii_uppercase.encode(), b"     " + string.ascii_lowercase.encode())
 #: Words of benchmark items searched for in one pass over the documents.
 BLOCK_WORDS = 200_000
 
@@ -154,12 +161,65 @@ class Items:
         return [(number, self.ids[owned], *v) for (number, owned), v in sorted(best.items())]
 
 
-def blocks(benchmark: DataFrame, min_words: int) -> Iterator[list[tuple[int, str]]]:
-    """The items of at least `min_words` words, in blocks of at most BLOCK_WORDS words (or one longer item)."""
+def plain(text: str) -> str:
+    """`text` with A-Z in lower case and one blank between words."""
+    lower = text.encode("utf-8", "surrogatepass").translate(LOWER).decode("utf-8", "surrogatepass")
+    return " ".join(word for word in lower.split(" ") if word)
+
+
+def cuts_word(text: str, at: int) -> bool:
+    """Whether a word goes on across place `at`. Scripts without capitals may have no blanks, so theirs never does."""
+    return 0 < at < len(text) and all(c.isdigit() or c.lower() != c.upper() for c in text[at - 1 : at + 1])
+
+
+class ShortItems:
+    """Items that are searched for as they are written."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.items = defaultdict(list)
+        for number, text in items:
+            self.items[plain(text)].append(number)
+        self.automaton = ahocorasick.Automaton()
+        for text in self.items:
+            self.automaton.add_word(text, text)
+        self.automaton.make_automaton()
+
+    def find(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
+        """The same as `Items.find`, for the first place of each item."""
+        found = []
+        for number, text in enumerate(texts):
+            text, seen = plain(text or ""), set()
+            for last, item in self.automaton.iter(text):
+                start = last + 1 - len(item)
+                if item not in seen and not cuts_word(text, start) and not cuts_word(text, last + 1):
+                    seen.add(item)
+                    first = text.count(" ", 0, start)
+                    found += [(number, i, 0, first, first + item.count(" ") + 1) for i in self.items[item]]
+        return found
+
+
+class Block:
+    """Benchmark items searched for in one pass, each in the way that suits its length."""
+
+    def __init__(self, items: list[tuple[int, str]], edits: float, recall: float, min_words: int):
+        tokens = [words.word_hashes(t) for _, t in items]
+        whole = [i for i, t in enumerate(tokens) if len(t) >= min_words]
+        short = [item for item, t in zip(items, tokens, strict=True) if len(t) < min_words]
+        self.items = Items([items[i][0] for i in whole], [tokens[i] for i in whole], edits, recall) if whole else None
+        self.short = ShortItems(short) if short else None
+
+    def find(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
+        """(text, item, distance, first word, end) of every item found in each of `texts`."""
+        found = self.items.find([words.word_hashes(t) for t in texts]) if self.items else []
+        return found + (self.short.find(texts) if self.short else [])
+
+
+def blocks(benchmark: DataFrame, min_words: int, min_chars: int = 1) -> Iterator[list[tuple[int, str]]]:
+    """The items of at least `min_words` words or `min_chars` characters, in blocks of at most BLOCK_WORDS words (or one longer item)."""
     block, held = [], 0
     for row in benchmark.select("item_id", "text").dropna().distinct().toLocalIterator():
         size = len(words.word_hashes(row.text))
-        if size < min_words:
+        if not size or (size < min_words and len(plain(row.text)) < min_chars):
             continue
         if block and held + size > BLOCK_WORDS:
             yield block
@@ -170,26 +230,32 @@ def blocks(benchmark: DataFrame, min_words: int) -> Iterator[list[tuple[int, str
         yield block
 
 
-def items_of(block: list[tuple[int, str]], edits: float, recall: float) -> Items:
-    return Items([i for i, _ in block], [words.word_hashes(t) for _, t in block], edits, recall)
-
-
 def without_passages(
-    docs: DataFrame, benchmark: DataFrame, edits: float = 0.15, recall: float = 0.98, min_words: int = 5, text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    edits: float = 0.15,
+    recall: float = 0.98,
+    min_words: int = 5,
+    min_chars: int = 20,
+    text_col: str = "text",
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, in which `benchmark_passages` finds no item."""
+    """The rows of `docs`, with all their columns, in which `benchmark_passages` finds no item.
+
+    Items of fewer than `min_words` words and `min_chars` characters, such as a bare
+    "yes", occur in many texts by chance and drop none.
+    """
     text = docs.columns.index(text_col)
 
     def clean(block: list[tuple[int, str]]):
         def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = items_of(block, edits, recall)
+            items = Block(block, edits, recall, min_words)
             for piece in runs.pieces(batches, text):
-                found = {number for number, *_ in items.find([words.word_hashes(t) for t in piece.column(text).to_pylist()])}
+                found = {number for number, *_ in items.find(piece.column(text).to_pylist())}
                 yield piece.filter(pa.array([i not in found for i in range(piece.num_rows)], pa.bool_()))
 
         return rest
 
-    for block in blocks(benchmark, min_words):
+    for block in blocks(benchmark, min_words, min_chars):
         docs = docs.mapInArrow(clean(block), docs.schema)
     return docs
 
@@ -212,20 +278,21 @@ def benchmark_passages(
     fewest edits. Unchanged passages are always found, changed ones with a
     probability of about `recall`.
 
-    Items of fewer than `min_words` words are no evidence and left out. Null
-    texts and items have no words. Repeated documents are found each, and with no
-    items, or no documents, there are no rows. The documents are never shuffled;
-    the items go to every task, in blocks of at most BLOCK_WORDS words (or one
-    longer item), each of which takes a pass over the documents.
+    Items of fewer than `min_words` words are found where they are written the same,
+    apart from A-Z and blanks, and cut no word. Null texts and items have no words.
+    Repeated documents are found each, and with no items, or no documents, there are
+    no rows. The documents are never shuffled. The items go to every task, in blocks
+    of at most BLOCK_WORDS words (or one longer item), each of which takes a pass over
+    the documents and is written before the next one is read.
     """
     docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     schema = "doc_id long, item_id long, edits long, first_word long, end_word long"
 
     def search(block: list[tuple[int, str]]) -> DataFrame:
         def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = items_of(block, edits, recall)
+            items = Block(block, edits, recall, min_words)
             for ids, texts in runs.slices(batches):
-                rows = [(ids[number], *rest) for number, *rest in items.find([words.word_hashes(t) for t in texts])]
+                rows = [(ids[number], *rest) for number, *rest in items.find(texts)]
                 columns = zip(*rows, strict=True) if rows else [[]] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "edits", "first_word", "end_word"]
@@ -235,5 +302,5 @@ def benchmark_passages(
 
     result = docs.sparkSession.createDataFrame([], schema)
     for block in blocks(benchmark, min_words):
-        result = result.unionByName(search(block))
+        result = result.unionByName(runs.stored(search(block)))
     return result

@@ -1,6 +1,7 @@
-"""Personal data in documents: e-mail and IP addresses, card and phone numbers.
+"""Personal data in documents: e-mail and IP addresses, card and phone numbers, and secrets such as access tokens.
 
-Strict patterns find well-formed identifiers. These are the seeds of a search
+Strict patterns find well-formed identifiers, and secrets that are assigned to a
+name which says so. These are the seeds of a search
 for others: the words around them are lexical patterns, and a pattern that
 mostly holds identifiers of one kind vouches for what else stands in it.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from adlytics.llm import runs
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -25,7 +27,17 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Numbers written in groups, and the parts of an address around its sign.
 NUMBER = re.compile(r"\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,18}(?![0-9])")
 BEFORE, AFTER = re.compile(r"[^\s@]{1,64}$"), re.compile(r"[^\s@]{1,255}")
+#: IPv6 addresses.
+GROUPS = re.compile(r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])")
+#: A quoted value of a name that stands for a secret.
+NAMED_SECRET = re.compile(
+    r"""(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)["']?[ \t]*[:=]{1,2}[ \t]*["']([!#-&(-~]{8,256})["']""", re.IGNORECASE
+)
+#: What may be a secret elsewhere, if it has letters and digits.
+KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,256}+(?![A-Za-z0-9+/_-])")
+LETTERS_AND_DIGITS = re.compile(r"(?=[^0-9]*[0-9])[^A-Za-z]*[A-Za-z]")
 EDGES = "\"'.,;:?!()[]{}<>"
+SIGNS = EDGES + "=|*-"
 SPAN = "struct<start: long, kind: string, end: long>"
 
 
@@ -80,12 +92,14 @@ def candidates(text: str, known: list[dict]) -> list[tuple[int, int, list[str]]]
     for m in NUMBER.finditer(text):
         n = len(digits(m[0]))
         found.append((*m.span(), ["phone"] * (n <= 15) + ["card"] * (n >= 12)))
+    found += [(*m.span(), ["ip"]) for m in GROUPS.finditer(text)]
+    found += [(*m.span(), [SECRET]) for m in KEY.finditer(text) if LETTERS_AND_DIGITS.match(m[0])]
     return [c for c in found if c[2] and not any(k["start"] < c[1] and c[0] < k["end"] for k in known)]
 
 
 def contexts(text: str, start: int, end: int) -> list[str]:
     """The lexical patterns around a span: the word before it, two words before it, and one on each side."""
-    before = [w.strip(EDGES) for w in text[max(0, start - 60) : start].lower().split()[-2:]]
+    before = [w for word in text[max(0, start - 60) : start].lower().split() if (w := word.strip(SIGNS))][-2:]
     after = [w.strip(EDGES) for w in text[end : end + 30].lower().split()[:1]]
     if not before:
         return []
@@ -129,8 +143,8 @@ def find_personal_data(
 ) -> DataFrame:
     """For every row of `docs` the personal data in its whole text.
 
-    Returns `doc_id`, `base` (well-formed identifiers) and `found` (others that
-    patterns vouch for), both arrays of `start`, `kind` and `end` in characters,
+    Returns `doc_id`, `base` (well-formed identifiers) and `found` (quoted secrets
+    and what else patterns vouch for), both arrays of `start`, `kind` and `end` in characters,
     the end exclusive. A pattern vouches for a kind if it holds at least
     `support` different seeds of it and a trust of `trust`.
 
@@ -142,13 +156,15 @@ def find_personal_data(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in runs.slices(batches):
-            base, seen = [], []
+            base, named, seen = [], [], []
             for text in texts:
                 text = text or ""
                 known = base_spans(text)
-                spots = [(k["start"], k["end"], k["kind"], []) for k in known]
-                spots += [(a, b, None, kinds) for a, b, kinds in candidates(text, known)]
+                secrets = [{"start": m.start(1), "kind": SECRET, "end": m.end(1)} for m in NAMED_SECRET.finditer(text)]
+                spots = [(k["start"], k["end"], k["kind"], []) for k in known + secrets]
+                spots += [(a, b, None, kinds) for a, b, kinds in candidates(text, known + secrets)]
                 base.append(known)
+                named.append(secrets)
                 seen.append(
                     [
                         {"start": a, "end": b, "seed": seed, "kinds": kinds, "instance": text[a:b].lower(), "patterns": contexts(text, a, b)}
@@ -156,7 +172,8 @@ def find_personal_data(
                     ]
                 )
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(base, spans), pa.array(seen, spots_type)], ["doc_id", "base", "spots"]
+                [pa.array(ids, pa.int64()), pa.array(base, spans), pa.array(named, spans), pa.array(seen, spots_type)],
+                ["doc_id", "base", "named", "spots"],
             )
 
     spans = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
@@ -164,7 +181,7 @@ def find_personal_data(
     spots_type = pa.list_(pa.struct([*spot, ("instance", pa.string()), ("patterns", pa.list_(pa.string()))]))
     spots_sql = "struct<start: long, end: long, seed: string, kinds: array<string>, instance: string, patterns: array<string>>"
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text")).mapInArrow(
-        read, f"doc_id long, base array<{SPAN}>, spots array<{spots_sql}>"
+        read, f"doc_id long, base array<{SPAN}>, named array<{SPAN}>, spots array<{spots_sql}>"
     )
     rows = runs.stored(rows.withColumn("row", F.monotonically_increasing_id()))
 
@@ -181,15 +198,16 @@ def find_personal_data(
         .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("found"))
     )
     none = F.array().cast(f"array<{SPAN}>")
-    return rows.join(vouched, "row", "left").select("doc_id", "base", F.coalesce("found", none).alias("found"))
+    found = F.sort_array(F.concat("named", F.coalesce("found", none)))
+    return rows.join(vouched, "row", "left").select("doc_id", "base", found.alias("found"))
 
 
 def joined(spans: Column) -> Column:
-    """Spans as text: kind:start:end by start and then in the order of KINDS, with commas between."""
+    """Spans as text: kind:start:end by start and then in the order of KINDS, secrets last, with commas between."""
     place = F.transform(
         spans,
         lambda s: F.struct(
-            s["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("order"), s["end"].alias("end"), s["kind"].alias("kind")
+            s["start"].alias("start"), F.array_position(F.array(*map(F.lit, (*KINDS, SECRET))), s["kind"]).alias("order"), s["end"].alias("end"), s["kind"].alias("kind")
         ),
     )
     return F.array_join(F.transform(F.sort_array(place), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
