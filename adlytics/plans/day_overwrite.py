@@ -21,7 +21,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.columns import CLEAN_COLUMNS, CONSTANT_COLUMNS, DECLARED_FIELDS, struct_type
@@ -32,6 +33,8 @@ from adlytics.sources.tables import read_export_lines
 from adlytics.storage import new_run_dir
 
 EVENT_DAY, ARRIVAL_DAY = "event_day", "arrival_day"
+#: The name that Spark gives to the folder of rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition: str) -> None:
@@ -56,16 +59,12 @@ def arrival_days(lines: DataFrame) -> list[dt.date]:
     return [r["d"] for r in rows]
 
 
-def _equals(column: str, day: dt.date | None) -> Column:
-    return F.col(column).isNull() if day is None else F.col(column) == F.lit(day)
-
-
 def stage_files(lines: DataFrame, fields: list[tuple[str, str]], staging_path: str) -> None:
     """Parse export files and write their typed records to the staging table,
     partitioned by event day and arrival day. Staging the same files again
     replaces their partitions, so it never duplicates records."""
     typed = exports.records(exports.parse_lines(lines, fields), fields)
-    staged = typed.drop("file_name", "line_no").select(
+    staged = typed.select(
         *[n for n, _ in fields],
         F.to_date("date").alias(EVENT_DAY),
         F.to_date("arrived_at").alias(ARRIVAL_DAY),
@@ -73,36 +72,41 @@ def stage_files(lines: DataFrame, fields: list[tuple[str, str]], staging_path: s
     _overwrite_partitions(staged, staging_path, EVENT_DAY, ARRIVAL_DAY)
 
 
-def _read_staging(spark: SparkSession, fields, staging_path: str) -> DataFrame:
+def _read_staging(spark: SparkSession, fields: list[tuple[str, str]], staging_path: str, *folders: str) -> DataFrame:
+    """The staged records under the given folders; no other folder is listed."""
     schema = struct_type(fields).add(EVENT_DAY, "date").add(ARRIVAL_DAY, "date")
-    return spark.read.schema(schema).parquet(staging_path)
+    paths = [os.path.join(staging_path, f) for f in folders]
+    return spark.read.schema(schema).option("basePath", staging_path).parquet(*paths)
+
+
+def touched_days(
+    spark: SparkSession, fields: list[tuple[str, str]], day: dt.date | None, staging_path: str
+) -> list[dt.date | None]:
+    """The event days of the records staged for arrival day ``day``: a few, however many are staged."""
+    try:
+        staged = _read_staging(spark, fields, staging_path, f"{EVENT_DAY}=*/{ARRIVAL_DAY}={day or NO_DAY}")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return []
+    return [r[0] for r in staged.select(EVENT_DAY).distinct().collect()]
 
 
 def rebuild_days(
     spark: SparkSession,
     fields: list[tuple[str, str]],
-    day: dt.date | None,
+    days: list[dt.date | None],
     staging_path: str,
     clean_path: str,
-) -> list[dt.date | None]:
-    """Rebuild the clean records of the event days that the files of arrival
-    day ``day`` touch from all staged files, and replace exactly those day
-    partitions of the clean table. Returns the rebuilt days."""
-    staging = _read_staging(spark, fields, staging_path)
-    # The touched days come from this run's partitions: at most the days of one run.
-    this_run = staging.filter(_equals(ARRIVAL_DAY, day)).select(EVENT_DAY).distinct()
-    touched = [r[EVENT_DAY] for r in this_run.collect()]
-    if not touched:
-        return []
-    days = [d for d in touched if d is not None]
-    keep = F.col(EVENT_DAY).isin(days) if days else F.lit(False)
-    if None in touched:
-        keep = keep | F.col(EVENT_DAY).isNull()
-
-    so_far = staging.filter(keep).drop(EVENT_DAY, ARRIVAL_DAY)
-    clean = cleaning.clean(so_far, CONSTANT_COLUMNS).select(*CLEAN_COLUMNS)
+) -> None:
+    """Rebuild the clean records of the given event days from all staged
+    files, and replace exactly those day partitions of the clean table. Only
+    the folders of those days are listed and read, however many others there are."""
+    if not days:
+        return
+    so_far = _read_staging(spark, fields, staging_path, *[f"{EVENT_DAY}={d or NO_DAY}" for d in days])
+    clean = cleaning.clean(so_far.drop(EVENT_DAY, ARRIVAL_DAY), CONSTANT_COLUMNS).select(*CLEAN_COLUMNS)
     _overwrite_partitions(clean, clean_path, "date")
-    return touched
 
 
 def run_day(
@@ -118,8 +122,11 @@ def run_day(
     start, end = F.lit(day).cast("timestamp_ntz"), F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
     arrived = F.col("arrived_at")
     new_lines = lines.filter(arrived.isNull() if day is None else (arrived >= start) & (arrived < end))
+    spark = lines.sparkSession
     stage_files(new_lines, fields, staging_path)
-    return rebuild_days(lines.sparkSession, fields, day, staging_path, clean_path)
+    touched = touched_days(spark, fields, day, staging_path)
+    rebuild_days(spark, fields, touched, staging_path, clean_path)
+    return touched
 
 
 def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:

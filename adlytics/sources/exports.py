@@ -24,6 +24,8 @@ header table is small and splits the partition of a very large file.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,47 +128,33 @@ def data_lines(lines: DataFrame, fields: Sequence[tuple[str, str]] = DECLARED_FI
     )
 
 
-def parse_lines(
-    lines: DataFrame, fields: Sequence[tuple[str, str]] = DECLARED_FIELDS
-) -> DataFrame:
-    """Classify and parse every stored line.
+class _Steps(NamedTuple):
+    """The columns that each step of :func:`parse_lines` adds."""
 
-    Returns the input columns plus ``text``, ``kind`` (header, blank, valid
-    or rejected), ``n_fields``, ``reason`` and ``column_name`` for rejected
-    lines, a ``_raw_<name>`` text and a typed column per declared field.
-    """
-    texts = line_text(lines)
-    headers = file_headers(texts, fields)
-    joined = texts.join(headers, "file_name", "left").withColumn(
-        "_parts", F.split(F.col("text"), ",", -1)
-    )
+    raw: list[Column]
+    checks: list[Column]
+    first_bad: Column
+    kind: Column
+    outcome: list[Column]
+
+
+@lru_cache(maxsize=16)
+def _steps(fields: tuple[tuple[str, str], ...]) -> _Steps:
+    """The parser's columns for ``fields``.
 
+    They don't depend on the lines, so they are built once: streams and daily
+    runs parse many small batches, and building them takes longer than parsing one.
+    """
     parts = F.col("_parts")
-    n_fields = F.size(parts)
-    raw = {}
+    raw = []
     for name, _ in fields:
         pos = F.col(_pos(name))
-        raw[name] = F.when(pos > 0, F.try_element_at(parts, pos))
-    with_raw = _materialize(
-        joined.select(
-            *lines.columns,
-            "text",
-            "header",
-            n_fields.alias("n_fields"),
-            *[raw[n].alias(f"_raw_{n}") for n, _ in fields],
-            *[F.col(_pos(n)) for n, _ in fields],
-        )
-    )
+        raw.append(F.when(pos > 0, F.try_element_at(parts, pos)).alias(f"_raw_{name}"))
 
-    # Whether each field is empty or parses as its declared type, computed once.
+    # Whether each field is empty or parses as its declared type.
     empty = {n: F.coalesce(F.col(f"_raw_{n}"), F.lit("")) == F.lit("") for n, _ in fields}
-    checked = _materialize(
-        with_raw.select(
-            "*",
-            *[empty[n].alias(f"_empty_{n}") for n, _ in fields],
-            *[(empty[n] | type_check(t, F.col(f"_raw_{n}"))).alias(f"_ok_{n}") for n, t in fields],
-        )
-    )
+    checks = [empty[n].alias(f"_empty_{n}") for n, _ in fields]
+    checks += [(empty[n] | type_check(t, F.col(f"_raw_{n}"))).alias(f"_ok_{n}") for n, t in fields]
 
     # First declared field, in header order, whose non-empty text does not parse.
     failures = [
@@ -177,8 +165,7 @@ def parse_lines(
 
     is_header = (F.col("line_no") == 1) | (F.col("text") == F.col("header"))
     wrong_count = F.col("n_fields") != F.lit(len(fields))
-    classified = checked.select("*", first_bad.alias("_first_bad")).select(
-        "*",
+    kind = (
         F.when(F.coalesce(is_header, F.lit(False)), F.lit(HEADER))
         .when(F.col("text") == F.lit(""), F.lit(BLANK))
         .when(
@@ -186,7 +173,6 @@ def parse_lines(
             F.lit(REJECTED),
         )
         .otherwise(F.lit(VALID))
-        .alias("kind"),
     )
     reason = (
         F.when(F.col("kind") != F.lit(REJECTED), F.lit(None).cast("string"))
@@ -195,23 +181,41 @@ def parse_lines(
         .otherwise(F.lit(BAD_VALUE))
     )
     column_name = F.when(reason == F.lit(BAD_VALUE), F.col("_first_bad"))
-    return classified.select(
-        *lines.columns,
-        "text",
-        "kind",
-        "n_fields",
-        reason.alias("reason"),
-        column_name.alias("column_name"),
-        *[F.col(f"_raw_{n}") for n, _ in fields],
-        *[
-            F.when(
-                ~F.col(f"_empty_{n}") & F.col(f"_ok_{n}"), F.col(f"_raw_{n}").try_cast(SPARK_TYPES[t])
-            )
-            .cast(SPARK_TYPES[t])
-            .alias(n)
-            for n, t in fields
-        ],
+    typed = [
+        F.when(
+            ~F.col(f"_empty_{n}") & F.col(f"_ok_{n}"), F.col(f"_raw_{n}").try_cast(SPARK_TYPES[t])
+        )
+        .cast(SPARK_TYPES[t])
+        .alias(n)
+        for n, t in fields
+    ]
+    outcome = [reason.alias("reason"), column_name.alias("column_name"), *[F.col(f"_raw_{n}") for n, _ in fields], *typed]
+    return _Steps(raw, checks, first_bad.alias("_first_bad"), kind.alias("kind"), outcome)
+
+
+def parse_lines(
+    lines: DataFrame, fields: Sequence[tuple[str, str]] = DECLARED_FIELDS
+) -> DataFrame:
+    """Classify and parse every stored line.
+
+    Returns the input columns plus ``text``, ``kind`` (header, blank, valid
+    or rejected), ``n_fields``, ``reason`` and ``column_name`` for rejected
+    lines, a ``_raw_<name>`` text and a typed column per declared field.
+    """
+    steps = _steps(tuple((n, t) for n, t in fields))
+    texts = line_text(lines)
+    joined = texts.join(file_headers(texts, fields), "file_name", "left").withColumn(
+        "_parts", F.split(F.col("text"), ",", -1)
+    )
+    positions = [_pos(n) for n, _ in fields]
+    with_raw = _materialize(
+        joined.select(
+            *lines.columns, "text", "header", F.size("_parts").alias("n_fields"), *steps.raw, *positions
+        )
     )
+    checked = _materialize(with_raw.select("*", *steps.checks))
+    classified = checked.select("*", steps.first_bad).select("*", steps.kind)
+    return classified.select(*lines.columns, "text", "kind", "n_fields", *steps.outcome)
 
 
 def records(parsed: DataFrame, fields: Sequence[tuple[str, str]] = DECLARED_FIELDS) -> DataFrame:

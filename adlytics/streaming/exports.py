@@ -38,6 +38,8 @@ from adlytics.sources import exports
 
 LINES_SCHEMA = "file_name string, arrived_at timestamp_ntz, line_no bigint, line string"
 BATCH = "batch_id"
+#: The name that Spark gives to the folder of rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _trigger(writer, available_now: bool):
@@ -120,22 +122,24 @@ def clean_columns(records: DataFrame, *keep: str) -> DataFrame:
     return records.select(*[clean.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS], *keep)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table a stream writes, or no rows if the stream has written nothing yet."""
+def _read_or_empty(spark: SparkSession, path: str, schema, days: list | None = None) -> DataFrame:
+    """A table a stream writes, or no rows if the stream has written nothing yet.
+
+    With ``days``, of which one may be None, only the folders of those days are
+    listed and read, so a batch costs the same however long the table's history is.
+    """
+    folders = path
+    if days is not None:
+        names = sorted(NO_DAY if d is None else str(d) for d in days)
+        folders = os.path.join(path, f"date={{{','.join(names)}}}")
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(folders)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e):
             raise
         return spark.createDataFrame([], schema)
 
 
-def _on_days(table: DataFrame, days: list) -> DataFrame:
-    """The rows of ``days``, of which one may be None; prunes day partitions."""
-    day = F.col("date")
-    return table.filter(day.isin([d for d in days if d is not None]) | (day.isNull() & F.lit(None in days)))
-
-
 def _append_new(rows: DataFrame, batch_id: int, path: str) -> list:
     """Append the distinct ``rows`` that the table at ``path`` lacks; returns
     the days they are of.
@@ -147,7 +151,7 @@ def _append_new(rows: DataFrame, batch_id: int, path: str) -> list:
     days = [r[0] for r in rows.select("date").distinct().collect()]
     if days:
         schema = struct_type([*rows.dtypes, (BATCH, "bigint")])
-        seen = _on_days(_read_or_empty(rows.sparkSession, path, schema), days).filter(F.col(BATCH) != batch_id)
+        seen = _read_or_empty(rows.sparkSession, path, schema, days).filter(F.col(BATCH) != batch_id)
         new = (
             rows.withColumn("seen", F.lit(False))
             .unionByName(seen.drop(BATCH).withColumn("seen", F.lit(True)))
@@ -173,16 +177,19 @@ def start_dedup(
     return _trigger(writer, available_now).start()
 
 
-def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
+def read_clean(spark: SparkSession, clean_path: str, days: list | None = None) -> DataFrame:
+    """The distinct clean records so far, of all days or of ``days`` only."""
     types = dict(DECLARED_FIELDS, date="date")
     schema = struct_type([(c, types[c]) for c in CLEAN_COLUMNS])
-    return _read_or_empty(spark, clean_path, schema).select(*CLEAN_COLUMNS)
+    return _read_or_empty(spark, clean_path, schema, days).select(*CLEAN_COLUMNS)
 
 
 def _update_totals(spark: SparkSession, clean_path: str, totals_path: str, days: list) -> None:
     """Sum the given days of the clean table anew; records without a day have no total."""
-    changed = _on_days(read_clean(spark, clean_path), [d for d in days if d is not None])
-    totals = changed.groupBy("date").agg(
+    dated = [d for d in days if d is not None]
+    if not dated:
+        return
+    totals = read_clean(spark, clean_path, dated).groupBy("date").agg(
         F.sum(IMPRESSIONS).alias("daily_impressions"), F.sum(REVENUE).alias("daily_revenue")
     )
     _overwrite_partitions(totals, totals_path, "date")

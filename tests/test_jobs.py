@@ -139,3 +139,21 @@ def test_files_without_arrival_time_are_loaded(spark, data_root):
         day_overwrite.run_day(lines, fields, d, os.path.join(out, "staging"), os.path.join(out, "clean"))
     expected = exports.clean_export_records_of(export_lines.records(export_lines.parse_lines(lines, fields), fields))
     assert _bag(day_overwrite.read_clean_table(spark, os.path.join(out, "clean"))) == _bag(expected)
+
+
+def test_a_run_without_records_rebuilds_nothing(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="nothing-")
+    staging, clean = os.path.join(out, "staging"), os.path.join(out, "clean")
+    fields = exports.declared(spark, tables_dir)
+    lines = read_export_lines(spark, tables_dir)
+    day = day_overwrite.arrival_days(lines)[1]
+    assert day_overwrite.run_day(lines.filter("line_no = 1"), fields, day, staging, clean) == []
+    assert day_overwrite.run_day(lines.filter("false"), fields, day, staging, clean) == []
+    # Records without a time are a day of their own.
+    header = ",".join(n for n, _ in fields)
+    rows = [("a.csv", day, 1, header), ("a.csv", day, 2, "," * (len(fields) - 1))]
+    undated = spark.createDataFrame(rows, "file_name string, arrived_at date, line_no long, line string")
+    undated = undated.withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+    assert day_overwrite.run_day(undated, fields, day, staging, clean) == [None]
+    assert [r["date"] for r in day_overwrite.read_clean_table(spark, clean).collect()] == [None]
