@@ -39,6 +39,8 @@ LETTERS_AND_DIGITS = re.compile(r"(?=[^0-9]*[0-9])[^A-Za-z]*[A-Za-z]")
 EDGES = "\"'.,;:?!()[]{}<>"
 SIGNS = EDGES + "=|*-"
 SPAN = "struct<start: long, kind: string, end: long>"
+#: Bytes of text read at once; what is found in them, with the words around it, can take many times as much.
+READ_CHARS = 1_000_000
 
 
 def digits(text: str) -> str:
@@ -155,7 +157,7 @@ def find_personal_data(
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in runs.slices(batches):
+        for ids, texts in runs.slices(batches, chars=READ_CHARS):
             base, named, seen = [], [], []
             for text in texts:
                 text = text or ""

@@ -66,7 +66,7 @@ def pieces(batches: Iterable[pa.RecordBatch], text: int, chars: int = SLICE_CHAR
             yield batch.slice(start)
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: int = 1) -> Iterator[list[list]]:
+def slices(batches: Iterable[pa.RecordBatch], text: int = 1, chars: int = SLICE_CHARS) -> Iterator[list[list]]:
     """The same pieces, each as lists of its columns' values."""
-    for piece in pieces(batches, text):
+    for piece in pieces(batches, text, chars):
         yield [c.to_pylist() for c in piece.columns]
