@@ -106,7 +106,9 @@ def revenue_drop_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ad_unit_order_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which orders compete for an ad unit at the same time, and how much of it goes to the others."""
-    return competition.order_competition(clean_delivery(spark, tables_dir))
+    path = os.path.join(new_run_dir(spark, "order_competition"), "daily_orders")
+    competition.daily_orders(clean_delivery(spark, tables_dir)).write.parquet(path)
+    return competition.order_competition(spark.read.parquet(path))
 
 
 def write_geo_summaries(spark: SparkSession, tables_dir: str, out_dir: str) -> str:

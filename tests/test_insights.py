@@ -123,6 +123,16 @@ def test_competition_equals_all_pairs(spark):
     assert found == expected
 
 
+def test_many_orders_of_a_unit_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(competition, "SHARE", 7)
+    rows = [(1, order, DAY + dt.timedelta(d), order) for order in range(1, 41) for d in range(3)] + [(1, 50, DAY, None), (2, 1, DAY, -3)]
+    docs = spark.createDataFrame(rows, "ad_unit_id int, order_id int, date date, total_impressions int")
+    found = {(r.ad_unit_id, r.order_id): tuple(r)[-3:] for r in competition.order_competition(docs).collect()}
+    every = 3 * sum(range(1, 41))
+    expected = {(1, o): (40, every - 3 * o, 39 if o == 40 else 40) for o in range(1, 41)}
+    assert found == expected | {(1, 50): (40, every // 3, 40), (2, 1): (0, 0, None)}
+
+
 def test_geos_of_any_period_are_close(spark, sf001, tmp_path):
     def exact(first, last):
         sql = f"SELECT site_id, count(DISTINCT geo_id) FROM ({delivery.CLEAN_RECORDS_SQL}) WHERE date BETWEEN '{first}' AND '{last}' GROUP BY 1"
