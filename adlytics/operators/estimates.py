@@ -31,11 +31,12 @@ def volume(usual: float) -> Column:
 def with_prices(rows: DataFrame, known: DataFrame, keys: Sequence[str], base: float, learned: bool) -> DataFrame:
     """`rows` with the mean price of each id over the `known` records, without the row itself if it is `learned` from."""
     own_amount, own_volume = (F.col("_amount"), F.col("_volume")) if learned else (F.lit(0.0), F.lit(0.0))
+    # Few ids hold most records, so the sums go to the records: dealt by id, one task would get most of them.
     for key in keys:
         sums = known.groupBy(F.col(key).alias("_id")).agg(F.sum("_amount").alias("_a"), F.sum("_volume").alias("_v"))
         amount, shown = F.coalesce("_a", F.lit(0.0)) - own_amount, F.coalesce("_v", F.lit(0.0)) - own_volume
         price = (amount + PRIOR * base) / (F.greatest(shown, F.lit(0.0)) + PRIOR)
-        rows = rows.join(sums, F.col(key).eqNullSafe(F.col("_id")), "left").withColumn(f"_price_{key}", price)
+        rows = rows.join(F.broadcast(sums), F.col(key).eqNullSafe(F.col("_id")), "left").withColumn(f"_price_{key}", price)
         rows = rows.drop("_id", "_a", "_v")
     # Who buys sets the level, and what is bought moves it up or down.
     return rows.withColumns(

@@ -163,6 +163,17 @@ def test_revenue_estimates_are_useful(spark, data_root, sf001):
     assert {r.estimate for r in estimates.estimate_amounts(none, none).collect()} == {None}
 
 
+def test_records_are_not_dealt_by_id_to_find_prices(spark):
+    records = spark.range(9).selectExpr("id", "id % 2 AS order_id", "1D AS _amount", "2D AS _volume")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = estimates.with_prices(records, records, ["order_id"], 0.5, True)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_suggestions_rank_hidden_pairs_high(spark, sf001):
     pairs = suggestions.bought_pairs(delivery.clean_delivery(spark, sf001))
     quality = suggestions.ranking_quality(pairs).first()
