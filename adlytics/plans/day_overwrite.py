@@ -2,14 +2,18 @@
 
 Files are processed in runs, one per calendar day of arrival. A run
 
-1. parses only its own files and writes their typed records to a staging
-   table partitioned by event day and arrival day, replacing that run's
-   earlier output, so a rerun leaves one copy;
+1. parses only its own files and writes their distinct clean records to a
+   staging table partitioned by event day and arrival day, replacing that
+   run's earlier output, so a rerun leaves one copy;
 2. finds the event days its records touch (late rows reach back days);
 3. recomputes the clean records of exactly those days from all files
    arrived so far, reading only those days' staging partitions, and
    replaces those day partitions of the clean table; other days stay.
 
+Late rows touch a day many times, but most of its records arrive together and
+are distinct already. So only the later ones, and what may equal them, are
+shuffled to find copies.
+
 Both writes use dynamic partition overwrite, so repeating a run changes
 nothing; it rebuilds from everything staged, so even repeating an older run
 after later ones changes nothing. A NULL date is one day, stored in Spark's
@@ -37,19 +41,17 @@ EVENT_DAY, ARRIVAL_DAY = "event_day", "arrival_day"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _replace_partitions(df: DataFrame, path: str, *partition: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, *partition: str) -> None:
     """Replace the partitions that ``df`` has rows of.
 
     Rows are first brought together by partition, so each gets few files;
     adaptive execution splits the rows of a large one over several tasks.
     """
-    (
-        df.hint("rebalance", *[F.col(c) for c in partition])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition)
-        .parquet(path)
-    )
+    _replace_partitions(df.hint("rebalance", *[F.col(c) for c in partition]), path, *partition)
 
 
 def arrival_days(lines: DataFrame) -> list[dt.date]:
@@ -60,21 +62,23 @@ def arrival_days(lines: DataFrame) -> list[dt.date]:
 
 
 def stage_files(lines: DataFrame, fields: list[tuple[str, str]], staging_path: str) -> None:
-    """Parse export files and write their typed records to the staging table,
+    """Parse export files and write their distinct clean records to the staging table,
     partitioned by event day and arrival day. Staging the same files again
     replaces their partitions, so it never duplicates records."""
     typed = exports.records(exports.parse_lines(lines, fields), fields)
-    staged = typed.select(
-        *[n for n, _ in fields],
-        F.to_date("date").alias(EVENT_DAY),
-        F.to_date("arrived_at").alias(ARRIVAL_DAY),
-    )
+    days = typed.select(*[n for n, _ in fields], F.to_date("arrived_at").alias(ARRIVAL_DAY))
+    staged = cleaning.clean(days, CONSTANT_COLUMNS).select(*CLEAN_COLUMNS, F.col("date").alias(EVENT_DAY), ARRIVAL_DAY)
     _overwrite_partitions(staged, staging_path, EVENT_DAY, ARRIVAL_DAY)
 
 
+def _clean_fields(fields: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    types = dict(fields, date="date")
+    return [(c, types[c]) for c in CLEAN_COLUMNS]
+
+
 def _read_staging(spark: SparkSession, fields: list[tuple[str, str]], staging_path: str, *folders: str) -> DataFrame:
     """The staged records under the given folders; no other folder is listed."""
-    schema = struct_type(fields).add(EVENT_DAY, "date").add(ARRIVAL_DAY, "date")
+    schema = struct_type(_clean_fields(fields)).add(EVENT_DAY, "date").add(ARRIVAL_DAY, "date")
     paths = [os.path.join(staging_path, f) for f in folders]
     return spark.read.schema(schema).option("basePath", staging_path).parquet(*paths)
 
@@ -92,6 +96,25 @@ def touched_days(
     return [r[0] for r in staged.select(EVENT_DAY).distinct().collect()]
 
 
+def distinct_staged(staged: DataFrame) -> DataFrame:
+    """The distinct records of all arrival days, of which each has no copies of its own.
+
+    Records of an event day's largest arrival are kept as they are, unless their
+    hash is also that of a record from another arrival; the rest is compared in full.
+    """
+    sizes = staged.groupBy(EVENT_DAY, ARRIVAL_DAY).count()
+    largest = sizes.groupBy(F.col(EVENT_DAY).alias("_day")).agg(F.max_by(F.struct(ARRIVAL_DAY), "count").alias("_largest"))
+    keyed = staged.join(F.broadcast(largest), F.col(EVENT_DAY).eqNullSafe(F.col("_day"))).select(
+        *CLEAN_COLUMNS,
+        F.xxhash64(*CLEAN_COLUMNS).alias("_key"),
+        (~F.col(ARRIVAL_DAY).eqNullSafe(F.col(f"_largest.{ARRIVAL_DAY}"))).alias("_other"),
+    )
+    others = keyed.where("_other").select("_key").distinct().withColumn("_met", F.lit(True))
+    met = keyed.join(F.broadcast(others), "_key", "left")
+    alone = met.where("_met is null").select(*CLEAN_COLUMNS)
+    return alone.unionByName(cleaning.dedupe(met.where("_met").select(*CLEAN_COLUMNS)).hint("rebalance", F.col("date")))
+
+
 def rebuild_days(
     spark: SparkSession,
     fields: list[tuple[str, str]],
@@ -105,8 +128,7 @@ def rebuild_days(
     if not days:
         return
     so_far = _read_staging(spark, fields, staging_path, *[f"{EVENT_DAY}={d or NO_DAY}" for d in days])
-    clean = cleaning.clean(so_far.drop(EVENT_DAY, ARRIVAL_DAY), CONSTANT_COLUMNS).select(*CLEAN_COLUMNS)
-    _overwrite_partitions(clean, clean_path, "date")
+    _replace_partitions(distinct_staged(so_far), clean_path, "date")
 
 
 def run_day(
@@ -131,8 +153,7 @@ def run_day(
 
 def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
     """Read the day-partitioned clean table with its columns in record order."""
-    types = dict(DECLARED_FIELDS, date="date")
-    schema = struct_type([(c, types[c]) for c in CLEAN_COLUMNS])
+    schema = struct_type(_clean_fields(DECLARED_FIELDS))
     return spark.read.schema(schema).parquet(clean_path).select(*CLEAN_COLUMNS)
 
 

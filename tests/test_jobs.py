@@ -1,6 +1,7 @@
 """Jobs that write tables: each output equals the lazily computed result,
 reruns change nothing, and every required output is written."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -78,6 +79,20 @@ def test_day_overwrite_converges_and_reruns_change_nothing(spark, data_root):
     assert _bag(day_overwrite.read_clean_table(spark, path)) == _bag(expected)
 
 
+def test_records_of_several_arrivals_are_kept_once(spark):
+    day, later = dt.date(2025, 4, 1), dt.date(2025, 4, 2)
+    names = day_overwrite.CLEAN_COLUMNS
+    schema = ", ".join(f"{c} {'date' if c == 'date' else 'int'}" for c in names) + ", event_day date, arrival_day date"
+
+    def record(event, arrival, *values):
+        return (event, *values, *[None] * (len(names) - 1 - len(values)), event, arrival)
+
+    rows = [record(day, day, i) for i in range(9)] + [record(day, later, i) for i in range(7, 12)]
+    rows += [record(day, None, 8), record(day, None, None, 8), record(None, None, 1), record(None, day, 1), record(None, day, 2)]
+    staged = spark.createDataFrame(rows, schema)
+    assert _bag(day_overwrite.distinct_staged(staged)) == _bag(staged.select(*names).distinct())
+
+
 def test_day_overwrite_replaces_only_touched_days(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     out = tempfile.mkdtemp(prefix="days-")
