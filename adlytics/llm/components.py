@@ -17,9 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     stored after each pass; a node's links are only ever reduced to their
     minimum, never gathered.
     """
-    links = links.select("a", "b").where("a <> b")
-    both = runs.stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = runs.stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")))
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = runs.stored(links.where("a <> b").select(F.inline(ends)))
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("label"))
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
         nearer = labels.join(near, F.col("node") == F.col("a")).select(

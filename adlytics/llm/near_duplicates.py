@@ -31,6 +31,8 @@ BAND = 4
 SKETCH = 8
 #: Signatures that a row takes along into the last comparison, at most.
 FEW = 64
+#: Nodes are compared with the best linked ones again if one in so many comparisons found a link.
+WORTHWHILE = 3
 
 
 def shingle_set(text: str | None, n: int = 5) -> np.ndarray:
@@ -162,7 +164,7 @@ def meetings(docs: DataFrame, n: int, signed: Callable[[np.ndarray], np.ndarray]
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs `a`, `b` whose sets, compared member by member, are similar enough."""
+    """The rows of `pairs` for whose nodes `a` and `b` the sets, compared member by member, are similar enough."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,33 +174,51 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 both = np.sort(np.concatenate([x, y]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
 
+    columns = pairs.columns
     first = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     second = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    return pairs.select("a", "b").join(first, "b").join(second, "a").select("a", "b", "x", "y").mapInArrow(
-        compared, "a long, b long"
+    return pairs.join(first, "b").join(second, "a").select(*columns, "x", "y").mapInArrow(
+        compared, ", ".join(f"{c} long" for c in columns)
     )
 
 
-def with_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose nodes are not yet known to belong together."""
-    for side in ("a", "b"):
-        own = labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
-        pairs = pairs.join(own, side, "left").withColumn(f"label_{side}", F.coalesce(f"label_{side}", side))
-    return pairs.where("label_a <> label_b")
+def regrouped(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels of all nodes once `links` have joined the groups `low` and `high`.
+
+    Only groups that are joined are walked through, each as one node.
+    """
+    groups = connected_components(links.select(F.col("low").alias("a"), F.col("high").alias("b")).distinct())
+    moved = labels.join(groups.select(F.col("node").alias("label"), F.col("label").alias("now")), "label", "left")
+    added = groups.join(labels, "node", "left_anti")
+    return runs.stored(moved.select("node", F.coalesce("now", "label").alias("label")).unionByName(added))
 
 
 def ordered(pairs: DataFrame) -> DataFrame:
-    """The distinct pairs of two nodes `x` and `y`, as `a` < `b`."""
-    return pairs.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    """The distinct pairs of two nodes `x` and `y`, as `a` < `b`, and of their labels, as `low` < `high`."""
+    nodes, labels = ("x", "y"), ("label_x", "label_y")
+    return pairs.select(
+        F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b"), F.least(*labels).alias("low"), F.greatest(*labels).alias("high")
+    ).distinct()
 
 
-def contested(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of signatures whose nodes are in several groups, with each node's `label`."""
-    held = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    sides = held.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    return held.join(sides.where("low <> high").select("signature"), "signature", "left_semi")
+def contested(sets: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
+    """`signature`, `node` and `label` of the nodes of signatures that several groups share.
+
+    Each comes with the signature's best linked node, the `hub`, and its `hub_label`.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    held = sets.select("node", "signatures").join(labels, "node", "left").join(degrees, "node", "left").select(
+        F.explode("signatures").alias("signature"),
+        "node",
+        F.coalesce("label", "node").alias("label"),
+        F.coalesce("degree", F.lit(0)).alias("degree"),
+    )
+    best = F.max(F.struct("degree", F.col("node").alias("hub"), F.col("label").alias("hub_label"))).alias("best")
+    hubs = held.groupBy("signature").agg(best, F.min("label").alias("low"), F.max("label").alias("high"))
+    hubs = hubs.where("low <> high").select("signature", "best.hub", "best.hub_label")
+    return held.drop("degree").join(hubs, "signature")
 
 
 def similar_groups(
@@ -236,52 +256,49 @@ def similar_groups(
     sets = runs.stored(texts.mapInArrow(kept_sets, schema))
 
     # Most links are found between each node and the one it meets most often.
-    rank = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("shared"), "a"))
-    ranked = runs.stored(met.withColumn("rank", rank))
-    links = runs.stored(linked(ranked.where("rank = 1"), sets, percent))
-    labels = connected_components(links)
-    links = links.unionByName(runs.stored(linked(with_labels(ranked.where("rank > 1"), labels), sets, percent)))
+    most = F.min(F.struct(-F.col("shared"), "a")).alias("most")
+    tried = runs.stored(met.groupBy("b").agg(most).select("most.a", "b"))
+    links = runs.stored(linked(tried, sets, percent))
     labels = connected_components(links)
 
-    # Then with the best linked node of each signature that nodes of several groups share.
-    buckets = sets.select("node", F.explode("signatures").alias("signature"))
-    tried = ranked.select("a", "b")
-    while True:
-        held = runs.stored(contested(buckets, labels))
-        buckets = held.select("node", "signature")  # groups only grow, so no other signature comes back
-        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-        best = F.max(F.struct(F.coalesce("count", F.lit(0)), F.col("node").alias("hub"), F.col("label").alias("hub_label")))
-        hubs = held.join(degrees, "node", "left").groupBy("signature").agg(best.alias("best")).select("signature", "best.*")
-        apart = (held.signature == hubs.signature) & (F.col("label") != F.col("hub_label"))
-        pairs = ordered(held.join(hubs, apart).select(F.col("node").alias("x"), F.col("hub").alias("y")))
-        pairs = runs.stored(pairs.join(tried, ["a", "b"], "left_anti"))
+    # Then with the best linked node of each signature that nodes of several groups share,
+    # for as long as that joins many of them.
+    worthwhile = True
+    while worthwhile:
+        outside = contested(sets, links, labels).where("label <> hub_label")
+        pairs = outside.selectExpr("node AS x", "hub AS y", "label AS label_x", "hub_label AS label_y")
+        pairs = runs.stored(ordered(pairs).join(tried, ["a", "b"], "left_anti"))
         found = runs.stored(linked(pairs, sets, percent))
-        tried = tried.unionByName(pairs)
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        labels = connected_components(links)
-
-    # What is left is compared in full, but for pairs that their sketches or sizes rule out.
-    # Sets with few signatures bring them all, and such a pair meets in the first one that it shares.
+        tried = tried.unionByName(pairs.select("a", "b"))
+        joined = found.count()
+        if joined:
+            links = links.unionByName(found.select("a", "b"))
+            labels = regrouped(labels, found)
+        worthwhile = WORTHWHILE * joined >= pairs.count() > 0
+
+    # Nodes outside the hub's group are then compared with all others of the signature, but for pairs that their sketches
+    # or sizes rule out. Sets with few signatures bring them all, and such a pair meets in the first one that it shares.
     few = F.when(F.size("signatures") <= FEW, F.col("signatures")).alias("all")
-    held = held.join(sets.select("node", "size", "sketch", few), "node")
-    columns = ("node", "size", "sketch", "label", "all")
-    left, right = (held.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab")
+    held = runs.stored(contested(sets, links, labels)).join(sets.select("node", "size", "sketch", few), "node")
+    columns = ("node", "label", "hub_label", "size", "sketch", "all")
+    left, right = (
+        rows.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in columns])
+        for rows, s in ((held.where("label <> hub_label"), "a"), (held, "b"))
+    )
     first_shared = F.array_min(F.array_intersect("all_a", "all_b")) == left.signature
     apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
     rest = left.join(
         right,
         (left.signature == right.signature)
-        & F.expr("label_a < label_b")
+        & F.expr("label_a < label_b OR label_a > label_b AND label_b = hub_label_a")
         & (apart * (100 + percent) <= F.expr("size_a + size_b") * (100 - percent))
         & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
         & F.coalesce(first_shared, F.lit(True)),
     )
-    rest = ordered(rest.select(F.col("node_a").alias("x"), F.col("node_b").alias("y")))
-    found = runs.stored(linked(rest.join(tried, ["a", "b"], "left_anti"), sets, percent))
+    rest = ordered(rest.selectExpr("node_a AS x", "node_b AS y", "label_a AS label_x", "label_b AS label_y"))
+    found = runs.stored(linked(rest, sets, percent))
     if not found.isEmpty():
-        labels = connected_components(links.unionByName(found))
+        labels = regrouped(labels, found)
 
     grouped = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     names = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))

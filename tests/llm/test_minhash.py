@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
-from adlytics.llm import minhash
+from adlytics.llm import minhash, runs
 
 
 def groups(texts):
@@ -48,3 +48,14 @@ def test_links_through_documents_without_an_id(spark):
     docs = spark.createDataFrame([(5, first), (None, between), (3, last), (None, "alone here")], "doc_id long, text string")
     found = {(r.doc_id, r.component_id) for r in minhash.minhash_duplicates(docs, percent=88).collect()}
     assert found == {(5, 3), (None, 3), (3, 3), (None, None)}
+
+
+def test_a_large_group_with_texts_at_its_edge_takes_few_steps(spark, monkeypatch):
+    draw = random.Random(3)
+    words = [f"w{draw.randint(0, 10**6)}" for _ in range(150)]
+    texts = {i: " ".join(w if draw.random() > (i % 8) / 80 else f"x{draw.randint(0, 10**6)}" for w in words) for i in range(400)}
+    steps, stored = [], runs.stored
+    monkeypatch.setattr(runs, "stored", lambda df: steps.append(df) or stored(df))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.component_id for r in minhash.minhash_duplicates(docs).collect()} == groups(texts)
+    assert len(steps) <= 22
