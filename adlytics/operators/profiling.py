@@ -154,12 +154,16 @@ def quality_checks(df: DataFrame) -> DataFrame:
     """Count rows breaking each consistency rule, plus ``exact_duplicate``: rows
     minus distinct rows over all columns. One row per rule.
 
-    One shuffle: rows are grouped by all columns (copies collapse map-side),
-    and since every rule depends only on the row, a group's copies break the
-    same rules.
+    One shuffle: rows are grouped by all columns, and since every rule depends
+    only on the row, a group's copies break the same rules. Rows are dealt out
+    before they are grouped, so a task holds the rows of one shuffle partition
+    and never those of a whole file. Fractions take no part in the dealing:
+    grouping counts minus zero as zero, which hashes tell apart.
     """
     rules = quality_rules()
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    whole = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.FractionalType)]
+    dealt = df.repartition(*whole) if whole else df
+    grouped = dealt.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     totals = grouped.agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),

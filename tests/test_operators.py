@@ -157,3 +157,19 @@ def test_results_do_not_depend_on_partitioning(edge):
     b = sorted(map(tuple, cleaning.clean(raw.repartition(7)).collect()), key=repr)
     assert a == b == sorted(map(tuple, clean.collect()), key=repr)
     assert cleaning.clean(clean).count() == clean.count()  # cleaning twice changes nothing
+
+
+def test_quality_checks_deal_rows_out_before_grouping_them(spark):
+    columns = "date timestamp, site_id int, total_impressions int, total_revenue double, viewable_impressions int, measurable_impressions int"
+    rows = [(None, 1, 5, zero, 1, 2) for zero in (0.0, -0.0, 0.0)] + [(None, None, 0, 1.0, 3, 2)]
+    checks = profiling.quality_checks(spark.createDataFrame(rows, columns))
+    assert {r.rule: r.violations for r in checks.collect()} == {
+        "null_date": 4,
+        "negative_revenue": 0,
+        "revenue_without_impressions": 1,
+        "viewable_over_measurable": 1,
+        "measurable_over_total": 1,
+        "exact_duplicate": 2,
+    }
+    planned = checks._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert "Aggregate" not in planned.rsplit("Exchange", 1)[1]
