@@ -218,6 +218,16 @@ def parse_lines(
     return classified.select(*lines.columns, "text", "kind", "n_fields", *steps.outcome)
 
 
+def outcomes(parsed: DataFrame, fields: Sequence[tuple[str, str]] = DECLARED_FIELDS) -> DataFrame:
+    """The valid and rejected lines with only what :func:`records` and
+    :func:`rejects` return of them, for keeping; the text of valid lines is
+    left out."""
+    line = F.when(F.col("kind") == REJECTED, F.col("line")).alias("line")
+    return parsed.filter(F.col("kind").isin(VALID, REJECTED)).select(
+        "file_name", "line_no", "arrived_at", "kind", line, "reason", "column_name", *[n for n, _ in fields]
+    )
+
+
 def records(parsed: DataFrame, fields: Sequence[tuple[str, str]] = DECLARED_FIELDS) -> DataFrame:
     """Typed records of the valid lines: ``file_name``, ``line_no``, the
     declared columns, and ``arrived_at`` last."""

@@ -83,7 +83,7 @@ def start_ingest(
     fields = list(fields)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = exports.parse_lines(batch, fields).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = exports.outcomes(exports.parse_lines(batch, fields), fields).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             tag = F.lit(batch_id).cast("long").alias(BATCH)
             _overwrite_partitions(exports.records(parsed, fields).select("*", tag), records_path, BATCH)

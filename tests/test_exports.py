@@ -296,3 +296,15 @@ def test_schema_conformance_reports_failure(spark, tmp_path):
     jobs.write_schema_conformance(spark, str(tmp_path), f"{tmp_path}/out")
     status = spark.read.parquet(f"{tmp_path}/out/conformance_status").first()
     assert (status.conforms, status.failed_fields) == (False, ["total_revenue"])
+
+
+def test_kept_outcomes_hold_only_what_records_and_rejects_return(spark):
+    header = ",".join(n for n, _ in FIELDS)
+    texts = [header, "," * (len(FIELDS) - 1), "too,short", ""]
+    rows = [("f", None, i + 1, t) for i, t in enumerate(texts)]
+    parsed = exports.parse_lines(spark.createDataFrame(rows, "file_name string, arrived_at timestamp_ntz, line_no long, line string"))
+    kept = exports.outcomes(parsed)
+    assert not [c for c in kept.columns if c.startswith("_raw_") or c == "text"]
+    assert [(r.line_no, r.line) for r in kept.orderBy("line_no").collect()] == [(2, None), (3, "too,short")]
+    for part in (exports.records, exports.rejects):
+        assert part(kept).collect() == part(parsed).collect() != []
