Find the values behind revenue drops in one pass for all columns

Symptom: revenue_drop_causes read the clean records again for each of the ten id columns, to find the values that could explain a drop.
Evidence: On 400,000 delivery records (before removing duplicates) it read 5,340,000 rows; the filter on the column was pushed below the sums, so each column had its own scan.
Fix: All columns share one table of such values with a bit for each column, and a date's drop comes from one sum of the days instead of a join of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2227 -> 963 s, shuffle 5.47 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 1.90 GB, longest task 84 -> 22 s, peak JVM execution memory of a task 889 -> 604 MB; at 6 GB of input CPU 14386 -> 5088 s, shuffle 45.77 -> 28.57 GB, spill 0.00 -> 0.00 GB, read 39.40 -> 11.30 GB, longest task 98 -> 41 s, peak JVM execution memory of a task 822 -> 705 MB; with hot keys, at 1 GB of input CPU 1500 -> 733 s, shuffle 3.97 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 1.92 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -68,21 +68,22 @@ def drop_causes(clean: DataFrame, columns: Sequence[str] = ID_COLUMNS, share: in
     """
     money = F.coalesce(F.round(F.col(REVENUE) * UNIT).cast("long"), F.lit(0))
     dated = clean.where(F.col(DATE).isNotNull()).select(DATE, *columns, money.alias("money"))
-    daily = dated.groupBy(DATE).agg(F.sum("money").alias("money"))
-    before = daily.select(F.date_add(DATE, days).alias(DATE), F.col("money").alias("earlier"))
-    drops = daily.join(before, DATE).select(DATE, (F.col("earlier") - F.col("money")).alias("drop")).where("drop > 0")
-
+    # What a date earned counts against its own drop and towards that of the date `days` later.
     sides = F.inline(F.array(F.struct(F.col(DATE), (-F.col("money")).alias("lost")), F.struct(F.date_add(DATE, days).alias(DATE), F.col("money").alias("lost"))))
+    daily = dated.groupBy(DATE).agg(F.sum("money").alias("money")).select(sides)
+    drops = daily.groupBy(DATE).agg(F.sum("lost").alias("drop"), F.count("*").alias("dates")).where("dates = 2 AND drop > 0").drop("dates")
+
     rows = dated.select(*columns, sides).join(F.broadcast(drops), DATE)
     enough = F.sum(F.greatest("lost", F.lit(0))) * 100 >= share * F.first("drop")
-    single = F.inline(F.array(*[F.struct(F.lit(i).alias("_place"), F.col(c).alias("_value")) for i, c in enumerate(columns)]))
-    values = rows.select(F.col(DATE).alias("_date"), "drop", "lost", single).groupBy("_date", "_place", "_value")
-    values = values.agg(enough.alias("_heavy")).where("_heavy")
+    single = F.inline(F.array(*[F.struct(F.lit(1 << i).alias("_bit"), F.col(c).alias("_value")) for i, c in enumerate(columns)]))
+    singles = rows.select(F.col(DATE).alias("_date"), "drop", "lost", single).groupBy("_date", "_bit", "_value")
+    # One table serves all columns: each value has a bit for every column in which it is heavy.
+    heavy = singles.agg(enough.alias("_enough")).where("_enough").groupBy("_date", "_value").agg(F.bit_or("_bit").alias("_heavy"))
     items = []
     for place, column in enumerate(columns):
-        heavy = values.where(F.col("_place") == place).drop("_place")
         same = (F.col(DATE) == F.col("_date")) & F.col(column).eqNullSafe(F.col("_value"))
-        rows = rows.join(heavy, same, "left").withColumn(f"_heavy_{place}", F.col("_heavy")).drop("_date", "_value", "_heavy")
+        is_heavy = F.col("_heavy").bitwiseAND(1 << place) != 0
+        rows = rows.join(heavy, same, "left").withColumn(f"_heavy_{place}", is_heavy).drop("_date", "_value", "_heavy")
         item = F.struct(F.lit(place).alias("place"), F.col(column).alias("value"))
         items.append(F.when(F.col(f"_heavy_{place}"), item))
     held = rows.select(DATE, "drop", "lost", F.array_compact(F.array(*items)).alias("items"))

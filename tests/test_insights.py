@@ -100,6 +100,15 @@ def test_drop_causes_equal_all_combinations(spark):
     assert found == sorted(expected_causes(rows, columns)) and len(found) > 3
 
 
+def test_drop_causes_read_the_records_once_for_all_columns(spark, sf001, tmp_path):
+    clean = insights.written_clean(spark, sf001, str(tmp_path))
+    causes = revenue_changes.drop_causes(clean)
+    assert causes.collect()
+    plan = causes._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # For the drops, the values that can matter, and the combinations.
+    assert plan.count("FileScan parquet") <= 3
+
+
 def test_competition_equals_all_pairs(spark):
     draw = random.Random(3)
     rows = [(draw.randint(1, 3), draw.randint(1, 6), DAY + dt.timedelta(draw.randrange(90)), draw.choice([None, 0, 5, 8])) for _ in range(150)]
