Add up combinations behind a revenue drop as plain columns

Symptom: Most of the time of revenue_drop_causes went into building nested lists of ids for every record, and ten joins each kept a table of their own.
Evidence: On 4,000,000 delivery records one stage took 86 of 142 CPU seconds, and the query read 53,399,922 rows.
Fix: Each record is matched with a fixed list of column choices, and sums are grouped by the choice and its values. The joins use plain numbers as keys and share one table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2227 -> 963 s, shuffle 5.47 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 1.90 GB, longest task 84 -> 22 s, peak JVM execution memory of a task 889 -> 604 MB; at 6 GB of input CPU 14386 -> 5088 s, shuffle 45.77 -> 28.57 GB, spill 0.00 -> 0.00 GB, read 39.40 -> 11.30 GB, longest task 98 -> 41 s, peak JVM execution memory of a task 822 -> 705 MB; with hot keys, at 1 GB of input CPU 1500 -> 733 s, shuffle 3.97 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 1.92 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,15 +43,6 @@ def change_drivers(clean: DataFrame, columns: Sequence[str] = DRIVERS, days: int
     return found.withColumns({"revenue_change": change, "volume_effect": volume, "price_effect": change - volume})
 
 
-def _longer(combinations: Column, items: Column) -> Column:
-    """Each combination with each item of a later column added."""
-    def added(known: Column) -> Column:
-        later = F.filter(items, lambda item: item["place"] > F.element_at(known, -1)["place"])
-        return F.transform(later, lambda item: F.concat(known, F.array(item)))
-
-    return F.flatten(F.transform(combinations, added))
-
-
 def drop_causes(clean: DataFrame, columns: Sequence[str] = ID_COLUMNS, share: int = 80, days: int = 7) -> DataFrame:
     """For each date that earned less than the one `days` before, the smallest combination of ids behind the drop.
 
@@ -75,44 +67,43 @@ def drop_causes(clean: DataFrame, columns: Sequence[str] = ID_COLUMNS, share: in
 
     rows = dated.select(*columns, sides).join(F.broadcast(drops), DATE)
     enough = F.sum(F.greatest("lost", F.lit(0))) * 100 >= share * F.first("drop")
-    single = F.inline(F.array(*[F.struct(F.lit(1 << i).alias("_bit"), F.col(c).alias("_value")) for i, c in enumerate(columns)]))
-    singles = rows.select(F.col(DATE).alias("_date"), "drop", "lost", single).groupBy("_date", "_bit", "_value")
+    # Plain numbers as keys keep the tables of the joins below small, so null is told apart from zero by its bit.
+    zero, day = {c: F.lit(0).cast(dated.schema[c].dataType) for c in columns}, F.unix_date(DATE)
+    bits = {c: F.when(F.col(c).isNull(), 1 << (len(columns) + i)).otherwise(1 << i).cast("long") for i, c in enumerate(columns)}
+    single = F.inline(F.array(*[F.struct(bits[c].alias("_bit"), F.coalesce(c, zero[c]).alias("_value")) for c in columns]))
+    singles = rows.select(day.alias("_day"), "drop", "lost", single).groupBy("_day", "_bit", "_value")
     # One table serves all columns: each value has a bit for every column in which it is heavy.
-    heavy = singles.agg(enough.alias("_enough")).where("_enough").groupBy("_date", "_value").agg(F.bit_or("_bit").alias("_heavy"))
-    items = []
+    heavy = singles.agg(enough.alias("_enough")).where("_enough").groupBy("_day", "_value").agg(F.bit_or("_bit").alias("_heavy"))
+    marks = []
     for place, column in enumerate(columns):
-        same = (F.col(DATE) == F.col("_date")) & F.col(column).eqNullSafe(F.col("_value"))
-        is_heavy = F.col("_heavy").bitwiseAND(1 << place) != 0
-        rows = rows.join(heavy, same, "left").withColumn(f"_heavy_{place}", is_heavy).drop("_date", "_value", "_heavy")
-        item = F.struct(F.lit(place).alias("place"), F.col(column).alias("value"))
-        items.append(F.when(F.col(f"_heavy_{place}"), item))
-    held = rows.select(DATE, "drop", "lost", F.array_compact(F.array(*items)).alias("items"))
+        same = (day == F.col("_day")) & (F.coalesce(column, zero[column]) == F.col("_value"))
+        mark = F.when(F.col("_heavy").bitwiseAND(bits[column]) != 0, 1 << place).otherwise(0)
+        rows = rows.join(heavy, same, "left").withColumn(f"_mark_{place}", mark).drop("_day", "_value", "_heavy")
+        marks.append(F.col(f"_mark_{place}"))
+    values = F.array(*[F.when(mark != 0, F.col(column)) for mark, column in zip(marks, columns)])
+    held = rows.select(DATE, "drop", "lost", sum(marks, F.lit(0)).alias("heavy"), values.alias("values")).where("heavy != 0")
     # Records with the same values are one from here on.
-    held = held.groupBy(DATE, "drop", "items").agg(F.sum("lost").alias("lost"), F.count("*").alias("rows"))
-    held = held.withColumn("ones", F.transform("items", lambda item: F.array(item)))
-    held = held.withColumn("twos", _longer(F.col("ones"), F.col("items")))
-    every = F.concat("ones", "twos", _longer(F.col("twos"), F.col("items")))
-    sums = held.select(DATE, "drop", "lost", "rows", F.explode(every).alias("held")).groupBy(DATE, "drop", "held").agg(
-        F.sum("lost").alias("lost"), F.sum("rows").alias("rows")
-    )
-    order = F.struct(
-        "rows",
-        (-F.col("lost")).alias("less"),
-        F.size("held").alias("columns"),
-        F.transform("held", lambda item: item["place"]).alias("places"),
-        F.transform("held", lambda item: item["value"]).alias("values"),
-    )
+    held = held.groupBy(DATE, "drop", "heavy", "values").agg(F.sum("lost").alias("lost"), F.count("*").alias("rows"))
+
+    # Choices of columns, numbered as ties are settled: the fewest first, then in the order of the columns.
+    choices = [places for size in (1, 2, 3) for places in itertools.combinations(range(len(columns)), size)]
+    every = F.array(*[
+        F.struct(F.lit(i).alias("choice"), F.lit(sum(1 << p for p in places)).alias("needed"), *[
+            (F.lit(places[k]) if k < len(places) else F.lit(None).cast("int")).alias(f"place_{k}") for k in range(3)
+        ])
+        for i, places in enumerate(choices)
+    ])
+    chosen = held.select("*", F.inline(every)).where(F.col("heavy").bitwiseAND(F.col("needed")) == F.col("needed"))
+    picked = [F.get("values", F.col(f"place_{k}")).alias(f"value_{k}") for k in range(3)]
+    sums = chosen.groupBy(DATE, "drop", "choice", *picked).agg(F.sum("lost").alias("lost"), F.sum("rows").alias("rows"))
+    order = F.struct("rows", (-F.col("lost")).alias("less"), "choice", *[f"value_{k}" for k in range(3)])
     causes = sums.where(F.col("lost") * 100 >= share * F.col("drop")).groupBy(DATE).agg(F.min(order).alias("cause"))
-    names = F.array(*map(F.lit, columns))
-    texts = F.zip_with(
-        "cause.places",
-        "cause.values",
-        lambda place, value: F.concat(names[place], F.lit("="), F.coalesce(value.cast("string"), F.lit("null"))),
-    )
+    names = F.array(*[F.array(*[F.lit(columns[p]) for p in places]) for places in choices])[F.col("cause.choice")]
+    texts = [F.concat(F.get(names, F.lit(k)), F.lit("="), F.coalesce(F.col(f"cause.value_{k}").cast("string"), F.lit("null"))) for k in range(3)]
     return drops.join(causes, DATE, "left").select(
         DATE,
         (F.col("drop") / UNIT).alias("revenue_drop"),
-        F.array_join(texts, ", ").alias("combination"),
+        F.when(F.col("cause").isNotNull(), F.concat_ws(", ", *texts)).alias("combination"),
         F.col("cause.rows").alias("combination_rows"),
         (-F.col("cause.less") / UNIT).alias("combination_drop"),
     )

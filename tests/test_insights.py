@@ -109,6 +109,14 @@ def test_drop_causes_read_the_records_once_for_all_columns(spark, sf001, tmp_pat
     assert plan.count("FileScan parquet") <= 3
 
 
+def test_drop_causes_of_fewer_than_three_columns(spark):
+    week, columns = dt.timedelta(7), ["site_id", "order_id"]
+    rows = [(DAY, None, 1, 6.0), (DAY, None, 2, 6.0), (DAY, 3, 1, 1.0), (DAY + week, 3, 1, None), (DAY + week, 3, 1, None)]
+    docs = spark.createDataFrame(rows, "date date, site_id int, order_id int, total_revenue double")
+    assert [tuple(r) for r in revenue_changes.drop_causes(docs, columns).collect()] == [(DAY + week, 13.0, "site_id=null", 2, 12.0)]
+    assert revenue_changes.drop_causes(docs.limit(0), columns).collect() == []
+
+
 def test_competition_equals_all_pairs(spark):
     draw = random.Random(3)
     rows = [(draw.randint(1, 3), draw.randint(1, 6), DAY + dt.timedelta(draw.randrange(90)), draw.choice([None, 0, 5, 8])) for _ in range(150)]
