@@ -35,16 +35,16 @@ REPORTS = {
 }
 
 
-def reports_of(clean: DataFrame) -> dict[str, DataFrame]:
-    """Every report over clean records, by name."""
-    trend = delivery.impressions_moving_avg_of(clean)
+def reports_of(by_group: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every report, by name, over :func:`delivery.records_by_group` of the clean records."""
+    trend = delivery.impressions_moving_avg_of(by_group["day"])
     return {
-        "impressions_by_site_ad_type": delivery.impressions_by_site_ad_type_of(clean),
-        "avg_revenue_by_advertiser": delivery.avg_revenue_by_advertiser_of(clean),
-        "revenue_share_by_channel": delivery.revenue_share_by_channel_of(clean),
+        "impressions_by_site_ad_type": delivery.impressions_by_site_ad_type_of(by_group["site_ad_type"]),
+        "avg_revenue_by_advertiser": delivery.avg_revenue_by_advertiser_of(by_group["advertiser"]),
+        "revenue_share_by_channel": delivery.revenue_share_by_channel_of(by_group["channel"]),
         "impressions_moving_avg": trend,
         "daily_impressions_weekday": timeseries.with_weekday(trend.select(DATE, "daily_impressions")),
-        "daily_revenue": delivery.daily_revenue_of(clean),
+        "daily_revenue": delivery.daily_revenue_of(by_group["day"]),
     }
 
 
@@ -67,8 +67,9 @@ def run(
         (profiling.preview(clean.select(*columns), 5), os.path.join(out_dir, "previews", name))
         for name, columns in INPUTS.items()
     ]
+    reports = reports_of(pipeline.read_by_group(spark, out_dir))
     paths = {name: os.path.join(out_dir, "reports", name) for name in REPORTS}
-    tables = [(df.orderBy(*REPORTS[name][0]), paths[name]) for name, df in reports_of(clean).items()]
+    tables = [(df.orderBy(*REPORTS[name][0]), paths[name]) for name, df in reports.items()]
     write_tables([*previews, *tables])
 
     result = None

@@ -344,26 +344,66 @@ FROM clean GROUP BY monetization_channel_id
 """
 
 
-def grouped_reports_of(clean: DataFrame) -> DataFrame:
+#: The keys of the groups that the reports of the whole job add up.
+GROUPS = {
+    "site_ad_type": ("site_id", "ad_type_id"),
+    "advertiser": ("advertiser_id",),
+    "channel": ("monetization_channel_id",),
+    "day": (DATE,),
+}
+
+
+def group_totals(clean: DataFrame) -> DataFrame:
+    """Impressions, revenue and mean revenue of every group of ``GROUPS``, from
+    one pass over ``clean``. ``group`` tells the kinds of groups apart."""
+    keys = [k for group in GROUPS.values() for k in group]
+    name = F.lit(None).cast("string")
+    for group, own in GROUPS.items():
+        left_out = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in own)
+        name = F.when(F.col("_gid") == left_out, F.lit(group)).otherwise(name)
+    totals = clean.groupingSets([list(own) for own in GROUPS.values()], *keys).agg(
+        F.grouping_id(*keys).alias("_gid"),
+        F.sum(IMPRESSIONS).alias(IMPRESSIONS),
+        F.sum(REVENUE).alias(REVENUE),
+        F.avg(REVENUE).alias("mean_revenue"),
+    )
+    return totals.select(name.alias("group"), *keys, IMPRESSIONS, REVENUE, "mean_revenue")
+
+
+def records_by_group(totals: DataFrame) -> dict[str, DataFrame]:
+    """For each of ``GROUPS`` one record per group, from :func:`group_totals`.
+
+    A report on these groups gives the same for them as for all clean records:
+    the sum, or mean, of one value is that value.
+    """
+    revenue = {"advertiser": F.col("mean_revenue").alias(REVENUE)}
+    return {
+        group: totals.where(F.col("group") == group).select(*keys, IMPRESSIONS, revenue.get(group, F.col(REVENUE)))
+        for group, keys in GROUPS.items()
+    }
+
+
+def grouped_reports_of(clean: DataFrame, by_group: dict[str, DataFrame] | None = None) -> DataFrame:
     """The three grouped reports stacked as ``(report, key_1, key_2, amount,
-    share)``."""
+    share)``, from :func:`records_by_group` if given."""
+    by_group = by_group or dict.fromkeys(GROUPS, clean)
     none_int = F.lit(None).cast("int")
     none_dbl = F.lit(None).cast("double")
-    by_site = impressions_by_site_ad_type_of(clean).select(
+    by_site = impressions_by_site_ad_type_of(by_group["site_ad_type"]).select(
         F.lit("impressions_by_site_ad_type").alias("report"),
         F.col("site_id").alias("key_1"),
         F.col("ad_type_id").alias("key_2"),
         F.col("total_impressions").cast("double").alias("amount"),
         none_dbl.alias("share"),
     )
-    by_adv = avg_revenue_by_advertiser_of(clean).select(
+    by_adv = avg_revenue_by_advertiser_of(by_group["advertiser"]).select(
         F.lit("avg_revenue_by_advertiser"),
         F.col("advertiser_id"),
         none_int,
         F.col("avg_revenue"),
         none_dbl,
     )
-    by_channel = revenue_share_by_channel_of(clean).select(
+    by_channel = revenue_share_by_channel_of(by_group["channel"]).select(
         F.lit("revenue_share_by_channel"),
         F.col("monetization_channel_id"),
         none_int,

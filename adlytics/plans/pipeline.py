@@ -9,9 +9,10 @@ Steps, each writing its result under one output folder:
 2. preview and profile the raw records: a repeatable preview, summary
    statistics and exact distinct counts;
 3. clean the records and write the clean table; profile it again;
-4. write the grouped reports and the daily time-series report;
-5. build the five chart series from the clean table and write each with
-   its title and mode to its own output.
+4. add up the clean table once by each group that is reported, and write
+   these totals;
+5. from the totals, write the grouped reports, the daily time-series report
+   and the five chart series, each with its title and mode to its own output.
 
 Every later step reads the tables the earlier steps wrote, so the clean
 table is computed once, lineage stays short and a lost executor only
@@ -42,8 +43,8 @@ def report_records(records: DataFrame, out_dir: str) -> str:
     under ``out_dir``. Returns the folder of chart series.
 
     Outputs that do not depend on each other are written concurrently: the
-    raw profiles with the clean table, then everything built from the
-    written clean table.
+    raw profiles with the clean table, then its profile and the totals of its
+    groups, then every report, from these totals.
     """
     spark = records.sparkSession
     clean_path = os.path.join(out_dir, "clean")
@@ -60,14 +61,26 @@ def report_records(records: DataFrame, out_dir: str) -> str:
     write_tables(
         [
             (profiling.summary_stats(clean), os.path.join(out_dir, "summary_clean")),
-            (delivery.grouped_reports_of(clean), os.path.join(out_dir, "grouped_reports")),
-            (delivery.time_series_report_of(clean), os.path.join(out_dir, "time_series_report")),
-            *series.series_outputs(clean, series_dir),
+            (delivery.group_totals(clean), os.path.join(out_dir, "group_totals")),
+        ]
+    )
+    by_group = read_by_group(spark, out_dir)
+    write_tables(
+        [
+            (delivery.grouped_reports_of(clean, by_group), os.path.join(out_dir, "grouped_reports")),
+            (delivery.time_series_report_of(by_group["day"]), os.path.join(out_dir, "time_series_report")),
+            *series.series_outputs(clean, series_dir, by_group),
         ]
     )
     return series_dir
 
 
+def read_by_group(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """One record per reported group, from the totals that
+    :func:`report_records` wrote under ``out_dir``."""
+    return delivery.records_by_group(spark.read.parquet(os.path.join(out_dir, "group_totals")))
+
+
 def run_report(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Run the reporting job on the export files in ``tables_dir``, writing
     every output under ``out_dir``. Returns the folder of chart series."""

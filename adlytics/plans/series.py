@@ -126,14 +126,17 @@ def daily_series(daily: DataFrame, measure: str) -> DataFrame:
     return to_series(daily, ["date"], day_text(F.col("date")), F.col(measure))
 
 
-def all_series(clean: DataFrame) -> dict[Chart, DataFrame]:
-    """The five chart series built from clean records."""
+def all_series(clean: DataFrame, by_group: dict[str, DataFrame] | None = None) -> dict[Chart, DataFrame]:
+    """The five chart series built from clean records, or from
+    :func:`delivery.records_by_group` of them if given."""
+    by_group = by_group or dict.fromkeys(delivery.GROUPS, clean)
+    days = by_group["day"]
     return {
-        SITE_AD_TYPE: site_ad_type_series(delivery.impressions_by_site_ad_type_of(clean)),
-        ADVERTISER_REVENUE: advertiser_revenue_series(delivery.avg_revenue_by_advertiser_of(clean)),
-        DAILY_IMPRESSIONS: daily_series(delivery.daily_impressions_of(clean), "daily_impressions"),
-        MOVING_AVG: daily_series(delivery.impressions_moving_avg_of(clean), "moving_avg"),
-        DAILY_REVENUE: daily_series(delivery.daily_revenue_of(clean), "daily_revenue"),
+        SITE_AD_TYPE: site_ad_type_series(delivery.impressions_by_site_ad_type_of(by_group["site_ad_type"])),
+        ADVERTISER_REVENUE: advertiser_revenue_series(delivery.avg_revenue_by_advertiser_of(by_group["advertiser"])),
+        DAILY_IMPRESSIONS: daily_series(delivery.daily_impressions_of(days), "daily_impressions"),
+        MOVING_AVG: daily_series(delivery.impressions_moving_avg_of(days), "moving_avg"),
+        DAILY_REVENUE: daily_series(delivery.daily_revenue_of(days), "daily_revenue"),
     }
 
 
@@ -190,12 +193,14 @@ def read_series(spark: SparkSession, out_dir: str, charts: Sequence[Chart] = CHA
     return out
 
 
-def series_outputs(clean: DataFrame, out_dir: str) -> list[tuple[DataFrame, str]]:
-    """The five chart series with their titles and modes, each paired with its
-    own output path under ``out_dir``."""
+def series_outputs(
+    clean: DataFrame, out_dir: str, by_group: dict[str, DataFrame] | None = None
+) -> list[tuple[DataFrame, str]]:
+    """The five chart series of :func:`all_series` with their titles and modes,
+    each paired with its own output path under ``out_dir``."""
     return [
         (with_chart(s, chart), os.path.join(out_dir, chart.name))
-        for chart, s in all_series(clean).items()
+        for chart, s in all_series(clean, by_group).items()
     ]
 
 
