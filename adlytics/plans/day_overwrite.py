@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,20 +100,23 @@ def touched_days(
 def distinct_staged(staged: DataFrame) -> DataFrame:
     """The distinct records of all arrival days, of which each has no copies of its own.
 
-    Records of an event day's largest arrival are kept as they are, unless their
-    hash is also that of a record from another arrival; the rest is compared in full.
+    Records of an event day's largest arrival are kept as they are. Of the others
+    those are added that equal none of them; only records with the hash of another
+    one are compared in full. The arrivals are told apart by their days, which are
+    few, so each part reads only its own folders.
     """
-    sizes = staged.groupBy(EVENT_DAY, ARRIVAL_DAY).count()
-    largest = sizes.groupBy(F.col(EVENT_DAY).alias("_day")).agg(F.max_by(F.struct(ARRIVAL_DAY), "count").alias("_largest"))
-    keyed = staged.join(F.broadcast(largest), F.col(EVENT_DAY).eqNullSafe(F.col("_day"))).select(
-        *CLEAN_COLUMNS,
-        F.xxhash64(*CLEAN_COLUMNS).alias("_key"),
-        (~F.col(ARRIVAL_DAY).eqNullSafe(F.col(f"_largest.{ARRIVAL_DAY}"))).alias("_other"),
-    )
-    others = keyed.where("_other").select("_key").distinct().withColumn("_met", F.lit(True))
-    met = keyed.join(F.broadcast(others), "_key", "left")
-    alone = met.where("_met is null").select(*CLEAN_COLUMNS)
-    return alone.unionByName(cleaning.dedupe(met.where("_met").select(*CLEAN_COLUMNS)).hint("rebalance", F.col("date")))
+    sizes = staged.groupBy(EVENT_DAY, ARRIVAL_DAY).count().collect()
+    largest = {r[EVENT_DAY]: r[ARRIVAL_DAY] for r in sorted(sizes, key=lambda r: r["count"])}
+    is_largest = F.lit(False)
+    for day, arrival in largest.items():
+        is_largest |= F.col(EVENT_DAY).eqNullSafe(F.lit(day)) & F.col(ARRIVAL_DAY).eqNullSafe(F.lit(arrival))
+    kept = staged.where(is_largest).select(*CLEAN_COLUMNS)
+    if len(sizes) == len(largest):
+        return kept
+    others = staged.where(~is_largest).select(*CLEAN_COLUMNS)
+    keys = others.select(F.xxhash64(*CLEAN_COLUMNS).alias("_key")).distinct()
+    met = kept.join(F.broadcast(keys), F.xxhash64(*CLEAN_COLUMNS) == F.col("_key"), "left_semi")
+    return kept.unionByName(others.subtract(met).hint("rebalance", F.col("date")))
 
 
 def rebuild_days(
@@ -145,7 +149,12 @@ def run_day(
     arrived = F.col("arrived_at")
     new_lines = lines.filter(arrived.isNull() if day is None else (arrived >= start) & (arrived < end))
     spark = lines.sparkSession
-    stage_files(new_lines, fields, staging_path)
+    # Parsing needs them twice, as headers and as data; all lines are searched for them only once.
+    new_lines = new_lines.persist(StorageLevel.DISK_ONLY)
+    try:
+        stage_files(new_lines, fields, staging_path)
+    finally:
+        new_lines.unpersist()
     touched = touched_days(spark, fields, day, staging_path)
     rebuild_days(spark, fields, touched, staging_path, clean_path)
     return touched

@@ -91,6 +91,10 @@ def test_records_of_several_arrivals_are_kept_once(spark):
     rows += [record(day, None, 8), record(day, None, None, 8), record(None, None, 1), record(None, day, 1), record(None, day, 2)]
     staged = spark.createDataFrame(rows, schema)
     assert _bag(day_overwrite.distinct_staged(staged)) == _bag(staged.select(*names).distinct())
+    # The records of a single arrival are distinct already and are only copied.
+    first = day_overwrite.distinct_staged(staged.where(F.col("arrival_day") == day).where("event_day is not null"))
+    assert first.count() == 9 and "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    assert day_overwrite.distinct_staged(staged.limit(0)).collect() == []
 
 
 def test_day_overwrite_replaces_only_touched_days(spark, data_root):
